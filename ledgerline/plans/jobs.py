@@ -542,3 +542,48 @@ def abc_classes(spark, root):
 
 def abc_summary(spark, root):
     return reports.abc_summary(_e(spark, root))
+
+
+# ---------------------------------------------------------------- streaming
+
+
+def _stream_dir(spark: SparkSession, root: str, name: str) -> str:
+    """Per-input folder for a streaming job's sink and checkpoint."""
+    import hashlib
+
+    digest = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
+    return work_dir(spark, f"streaming/{name}/{digest}")
+
+
+def feed_source(root: str) -> str:
+    """The stored sales feed as a file-stream source path.
+
+    File streams read folders or globs, not a single file; the one-character class turns
+    the stored file's path into a glob that matches exactly that file.
+    """
+    path = f"{root.rstrip('/')}/order_lines.parquet"
+    return f"{path[:-1]}[{path[-1]}]"
+
+
+def streaming_sales_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Stream the feed into the cleaned sales table (and quarantine); returns the table.
+
+    A rerun resumes from the checkpoint, so rows already ingested are not appended again.
+    """
+    from ledgerline.streaming import read_feed_stream, read_ingested, start_sales_ingest
+
+    base = _stream_dir(spark, root, "sales_ingest")
+    query = start_sales_ingest(read_feed_stream(spark, feed_source(root), 1), f"{base}/clean_sales", f"{base}/quarantine", f"{base}/checkpoint")
+    query.awaitTermination()
+    return read_ingested(spark, f"{base}/clean_sales")
+
+
+def streaming_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Maintain monthly revenue, units and lines while the feed streams; returns the table."""
+    from ledgerline.streaming import monthly_revenue_stream, read_feed_stream, start_monthly_revenue
+
+    base = _stream_dir(spark, root, "monthly_revenue")
+    aggregated = monthly_revenue_stream(read_feed_stream(spark, feed_source(root), 1), load_raw(spark, root).catalog)
+    query = start_monthly_revenue(aggregated, f"{base}/table", f"{base}/checkpoint")
+    query.awaitTermination()
+    return spark.read.parquet(f"{base}/table")

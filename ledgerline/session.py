@@ -37,21 +37,32 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
     return value or None
 
 
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The session's checkpoint folder; when none is named, one under the warehouse folder.
+
+    The warehouse folder (``spark.sql.warehouse.dir``) is the session's shared table
+    storage, so the fallback is reachable from every executor, unlike a local temp folder.
+    """
+    found = checkpoint_dir(spark)
+    if found:
+        return found
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    folder = f"{warehouse.rstrip('/')}/_ledgerline_checkpoints"
+    spark.sparkContext.setCheckpointDir(folder)
+    return spark.sparkContext.getCheckpointDir() or folder
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Cut lineage by writing ``df`` to the session's checkpoint folder.
 
     Used where a result must read the same on every evaluation (for example the sampled
-    bounds of a range partitioning).  Without a checkpoint folder the plan is returned as
-    is; Spark then relies on exchange reuse inside the single query that reads it.
+    bounds of a range partitioning) and must survive the loss of the executors that
+    computed it.
     """
-    if checkpoint_dir(df.sparkSession) is None:
-        return df
+    ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
 def work_dir(spark: SparkSession, name: str) -> str:
     """A folder for a job's own output under the session's checkpoint folder."""
-    base = checkpoint_dir(spark)
-    if base is None:
-        raise RuntimeError("set spark.checkpoint.dir (a folder shared by the cluster) to run jobs that write output")
-    return f"{base.rstrip('/')}/ledgerline/{name}"
+    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/ledgerline/{name}"
