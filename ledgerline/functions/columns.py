@@ -21,10 +21,8 @@ INCOME_BAND_LABELS = ["Low (<40K)", "Mid (40K-80K)", "High (80K-120K)", "Premium
 
 # The two date layouts found in the exports, each guarded by its exact shape so that a
 # lenient parser never accepts a one-digit month or a five-digit year.
-DATE_FORMATS = [
-    (r"^\d{4}-\d{2}-\d{2}$", "yyyy-MM-dd"),
-    (r"^\d{2}/\d{2}/\d{4}$", "MM/dd/yyyy"),
-]
+ISO_DATE_SHAPE = r"^\d{4}-\d{2}-\d{2}$"
+US_DATE_SHAPE = r"^\d{2}/\d{2}/\d{4}$"
 
 
 def _col(c: Column | str) -> Column:
@@ -32,9 +30,15 @@ def _col(c: Column | str) -> Column:
 
 
 def parse_date(c: Column | str) -> Column:
-    """Text to date accepting ``yyyy-MM-dd`` or ``MM/dd/yyyy``; NULL unless a real day."""
+    """Text to date accepting ``yyyy-MM-dd`` or ``MM/dd/yyyy``; NULL unless a real day.
+
+    Once the shape is checked, both layouts go through Spark's native string-to-date cast
+    (the US layout reordered to ISO first), which rejects impossible days such as
+    2021-02-30 and costs far less per row than a pattern-based parser.
+    """
     c = _col(c)
-    return F.coalesce(*[F.when(c.rlike(shape), F.try_to_date(c, fmt)) for shape, fmt in DATE_FORMATS])
+    us_as_iso = F.concat(F.substring(c, 7, 4), F.lit("-"), F.substring(c, 1, 2), F.lit("-"), F.substring(c, 4, 2))
+    return F.when(c.rlike(ISO_DATE_SHAPE), c.try_cast("date")).when(c.rlike(US_DATE_SHAPE), us_as_iso.try_cast("date"))
 
 
 def strip_text(c: Column | str) -> Column:

@@ -1,6 +1,6 @@
 """Reusable relational building blocks."""
 
-from ledgerline.operators.ordering import global_positions, running_share_range, running_share_rows, tile_of, tiles
+from ledgerline.operators.ordering import global_positions, running_share, tile_of, tiles
 from ledgerline.operators.quality import duplicate_audit, missing_fill_counts, null_report, orphan_audit, table_profile
 from ledgerline.operators.stats import (
     approx_quartiles,
@@ -28,8 +28,7 @@ __all__ = [
     "orphan_audit",
     "pearson",
     "quartiles",
-    "running_share_range",
-    "running_share_rows",
+    "running_share",
     "table_profile",
     "tile_of",
     "tiles",

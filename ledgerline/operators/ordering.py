@@ -41,12 +41,14 @@ def global_positions(
     running_col: str = "running_sum",
     partitions: int | None = None,
     total_col: str | None = None,
+    grand_total_col: str | None = None,
 ) -> DataFrame:
     """Add the 1-based position of each row in ``order``; optionally a running sum.
 
     ``running_sum`` names a numeric column; ``running_col`` then holds its sum over this
     row and every row before it (a ROWS frame).  ``total_col`` adds the row count of the
-    whole input, taken from the per-partition counts.
+    whole input and ``grand_total_col`` the sum of ``running_sum`` over it, both taken from
+    the per-partition table, so the input is never evaluated a second time.
     """
     numbered = (
         df.repartitionByRange(_partitions(df, partitions), *order)
@@ -58,17 +60,19 @@ def global_positions(
         {"_part": F.shiftright("_row_id", _INDEX_BITS), "_index": F.col("_row_id").bitwiseAND(F.lit(_INDEX_MASK))}
     )
 
-    aggs = [F.count(F.lit(1)).alias("_n")]
+    aggs = [F.count(F.lit(1)).alias("_part_n")]
     if running_sum:
-        aggs.append(F.sum(running_sum).alias("_s"))
+        aggs.append(F.sum(running_sum).alias("_part_s"))
     per_part = numbered.groupBy("_part").agg(*aggs)
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_part.withColumn("_n_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    offsets = per_part.withColumn("_n_before", F.coalesce(F.sum("_part_n").over(before), F.lit(0)))
     if total_col:
-        offsets = offsets.withColumn(total_col, F.sum("_n").over(Window.partitionBy()))
+        offsets = offsets.withColumn(total_col, F.sum("_part_n").over(Window.partitionBy()))
     if running_sum:
-        offsets = offsets.withColumn("_s_before", F.sum("_s").over(before))
-    offsets = offsets.drop("_n", "_s")
+        offsets = offsets.withColumn("_s_before", F.sum("_part_s").over(before))
+        if grand_total_col:
+            offsets = offsets.withColumn(grand_total_col, F.sum("_part_s").over(Window.partitionBy()))
+    offsets = offsets.drop("_part_n", "_part_s")
 
     out = numbered.join(F.broadcast(offsets), "_part").withColumn(position_col, F.col("_n_before") + F.col("_index") + 1)
     if running_sum:
@@ -98,36 +102,28 @@ def tiles(df: DataFrame, order: Sequence[Column], k: int, tile_col: str = "tile"
     return ranked.withColumn(tile_col, tile_of(F.col("_pos"), F.col("_total"), k)).drop("_pos", "_total")
 
 
-def running_share_range(
+def running_share(
     df: DataFrame,
     value: str,
-    share_col: str = "cumulative_share",
+    order: Sequence[Column],
+    position_col: str = "position",
+    rows_col: str = "cum_rows",
+    range_col: str = "cum_range",
+    total_col: str = "total",
+    count_col: str = "count",
     partitions: int | None = None,
 ) -> DataFrame:
-    """Cumulative percent of ``value`` in descending order, equal values sharing one share.
+    """Running sums of ``value`` in ``order`` (descending ``value`` first), two ways.
 
-    This is the default RANGE frame of SQL: a row's cumulative sum covers every row whose
-    value is at least its own.  Rows are reduced to distinct values first, so ties never
-    meet in one task, then the running sum over values is joined back on the value.
+    ``rows_col`` accumulates row by row (a ROWS frame); ``range_col`` gives every row of
+    a tie the sum through the last row sharing its value (SQL's default RANGE frame).
+    Both come from one parallel ranking; ties are resolved by grouping the ranked rows on
+    the value, which at most gathers equal values, never the whole table.  Also adds the
+    grand total and the row count.
     """
-    total = df.select(F.sum(value)).scalar()
-    by_value = df.groupBy(value).agg(F.sum(value).alias("_tie_sum"))
-    running = global_positions(
-        by_value, [F.col(value).desc_nulls_last()], position_col="_vpos", running_sum="_tie_sum", running_col="_cum", partitions=partitions
+    ranked = global_positions(
+        df, order, position_col, running_sum=value, running_col=rows_col, partitions=partitions,
+        total_col=count_col, grand_total_col=total_col,
     )
-    share = running.select(value, (F.col("_cum").cast("double") / total.cast("double") * 100).alias(share_col))
-    return df.join(share, value, "left")
-
-
-def running_share_rows(
-    df: DataFrame,
-    value: str,
-    order: Sequence[Column],
-    share_col: str = "running_share",
-    position_col: str = "position",
-    partitions: int | None = None,
-) -> DataFrame:
-    """Cumulative percent of ``value`` row by row in ``order`` (ties not shared), with positions."""
-    total = df.select(F.sum(value)).scalar()
-    running = global_positions(df, order, position_col=position_col, running_sum=value, running_col="_cum", partitions=partitions)
-    return running.withColumn(share_col, F.col("_cum").cast("double") / total.cast("double") * 100).drop("_cum")
+    ties = ranked.groupBy(value).agg(F.max(rows_col).alias(range_col))
+    return ranked.join(ties, value)

@@ -15,13 +15,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.session import materialize
+
 _ALL = "_all"
 
 
 def value_counts(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
-    """``(by..., value, _w)``: the weight of each distinct non-null value per group."""
+    """``(by..., value, _w)``: the weight of each distinct non-null value per group.
+
+    The result (one row per distinct value) is read twice by the callers - once for the
+    quartiles, once against them - so it is written to the checkpoint folder once.
+    """
     keys = list(by) or [F.lit(_ALL).alias(_ALL)]
-    return df.where(F.col(value).isNotNull()).groupBy(*keys, F.col(value).cast("double").alias("_v")).agg(F.count(F.lit(1)).alias("_w"))
+    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, F.col(value).cast("double").alias("_v")).agg(F.count(F.lit(1)).alias("_w"))
+    return materialize(counts)
 
 
 def _group_cols(by: Sequence[str]) -> list[str]:
@@ -107,7 +114,8 @@ def histogram(df: DataFrame, value: str, bins: int) -> DataFrame:
     ``bin, lo, hi, count`` with ``bin`` 1-based.
     """
     v = F.col(value).cast("double")
-    present = df.where(v.isNotNull()).select(v.alias("_v"))
+    # Read three times (range, counts, edges), so written to the checkpoint folder once.
+    present = materialize(df.where(v.isNotNull()).select(v.alias("_v")))
     lo_all = present.select(F.min("_v")).scalar()
     hi_all = present.select(F.max("_v")).scalar()
     lo = F.when(lo_all == hi_all, lo_all - 0.5).otherwise(lo_all)
@@ -132,18 +140,29 @@ def pearson(x: Column | str, y: Column | str) -> Column:
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Long table ``(column_a, column_b, corr)`` for every ordered pair, in one pass."""
+    """Long table ``(column_a, column_b, corr)`` for every ordered pair, in one pass.
+
+    Each row is stacked into one ``(a, b, x, y)`` row per unordered pair and a single
+    grouped Pearson aggregate runs over the stack (combined map-side: each task ships one
+    partial state per pair).  The matrix is symmetric, so the mirrored pairs are copies.
+    """
     cols = list(columns)
-    aggs = []
-    names = {}
-    for i, a in enumerate(cols):
-        for b in cols[i:]:
-            name = f"_c{len(aggs)}"
-            aggs.append(pearson(a, b).alias(name))
-            names[(a, b)] = names[(b, a)] = name
-    row = df.agg(*aggs)
-    pairs = F.array(*[F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"), F.col(names[(a, b)]).alias("corr")) for a in cols for b in cols])
-    return row.select(F.inline(pairs))
+    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
+    stacked = df.select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"), F.col(a).cast("double").alias("_x"), F.col(b).cast("double").alias("_y"))
+                    for a, b in pairs
+                ]
+            )
+        )
+    )
+    half = stacked.groupBy("column_a", "column_b").agg(pearson("_x", "_y").alias("corr"))
+    mirrored = half.where(F.col("column_a") != F.col("column_b")).select(
+        F.col("column_b").alias("column_a"), F.col("column_a").alias("column_b"), "corr"
+    )
+    return half.unionByName(mirrored)
 
 
 def approx_quartiles(df: DataFrame, value: str, by: Sequence[str], accuracy: int = 10000) -> DataFrame:

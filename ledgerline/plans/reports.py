@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import AGE_BAND_LABELS, INCOME_BAND_LABELS, age_band, pct
-from ledgerline.operators.ordering import global_positions, running_share_range, running_share_rows, tiles
+from ledgerline.operators.ordering import running_share, tiles
 
 
 def msum(c: str, alias: str) -> Column:
@@ -440,14 +440,22 @@ def customer_quartiles(e: DataFrame, n: int = 4) -> DataFrame:
 
 
 def rfm_base(e: DataFrame) -> DataFrame:
-    """Recency (days to the latest order overall), frequency (orders), monetary (exact)."""
-    latest = e.select(F.max("order_date")).scalar()
-    return e.groupBy("customer_key").agg(
+    """Per customer: name, last order date, frequency (orders) and exact monetary value.
+
+    The customer-level table is written to the checkpoint folder once, so the latest
+    order overall (for recency) and the scores read it instead of re-running the joins.
+    """
+    from ledgerline.session import materialize
+
+    base = e.groupBy("customer_key").agg(
         F.max("customer_name").alias("customer_name"),
-        F.datediff(latest, F.max("order_date")).alias("recency"),
+        F.max("order_date").alias("_last"),
         orders("frequency"),
         F.sum("revenue").alias("_monetary"),
     )
+    base = materialize(base)
+    latest = base.select(F.max("_last")).scalar()
+    return base.withColumn("recency", F.datediff(latest, F.col("_last")))
 
 
 def rfm_metrics(e: DataFrame) -> DataFrame:
@@ -520,21 +528,24 @@ def product_revenue(e: DataFrame) -> DataFrame:
     return e.groupBy("product_name").agg(F.sum("revenue").alias("_rev"))
 
 
-def _name_order() -> list[Column]:
-    return [F.col("_rev").desc(), F.col("product_name").asc()]
+def product_running(e: DataFrame) -> DataFrame:
+    """Products by revenue descending, name ascending, with both running sums.
+
+    Columns: ``_rev``, ``_pos`` (1-based), ``_cum_rows`` (row by row), ``_cum_range``
+    (equal revenues share one value), ``_total`` and ``_n``.
+    """
+    order = [F.col("_rev").desc(), F.col("product_name").asc()]
+    return running_share(product_revenue(e), "_rev", order, "_pos", "_cum_rows", "_cum_range", "_total", "_n")
 
 
 def pareto(e: DataFrame) -> DataFrame:
     """Products by revenue with cumulative share (equal revenues share one value)."""
-    per = product_revenue(e)
-    n = per.select(F.count(F.lit(1))).scalar()
-    shared = running_share_range(per, "_rev", "_share")
-    ranked = global_positions(shared, _name_order(), "_pos")
+    ranked = product_running(e)
     return ranked.select(
         "product_name",
         F.col("_rev").cast("double").alias("total_revenue"),
-        F.round("_share", 2).alias("cumulative_revenue_pct"),
-        F.round(F.col("_pos") / n * 100, 2).alias("product_rank_pct"),
+        pct("_cum_range", "_total").alias("cumulative_revenue_pct"),
+        pct("_pos", "_n").alias("product_rank_pct"),
     )
 
 
@@ -548,39 +559,35 @@ def abc_class(cum: Column, total: Column, a: float, b: float) -> Column:
 
 
 def abc_classes(e: DataFrame, a: float = 70, b: float = 90) -> DataFrame:
-    per = product_revenue(e)
-    total = per.select(F.sum("_rev")).scalar()
-    by_value = per.groupBy("_rev").agg(F.sum("_rev").alias("_tie"))
-    cum = global_positions(by_value, [F.col("_rev").desc()], "_vpos", running_sum="_tie", running_col="_cum").select("_rev", "_cum")
-    return per.join(cum, "_rev").select(
-        "product_name", F.col("_rev").cast("double").alias("total_revenue"), abc_class(F.col("_cum"), total, a, b).alias("abc_class")
+    ranked = product_running(e)
+    return ranked.select(
+        "product_name",
+        F.col("_rev").cast("double").alias("total_revenue"),
+        abc_class(F.col("_cum_range"), F.col("_total"), a, b).alias("abc_class"),
     )
 
 
-def _row_running(e: DataFrame) -> tuple[DataFrame, Column]:
-    per = product_revenue(e)
-    total = per.select(F.sum("_rev")).scalar()
-    return global_positions(per, _name_order(), "_pos", running_sum="_rev", running_col="_cum"), total
-
-
-def pareto_share(e: DataFrame, threshold: float = 80) -> DataFrame:
-    """Share of sold products whose row-by-row cumulative share stays within ``threshold``."""
-    running, total = _row_running(e)
-    within = F.count_if(F.col("_cum") * 100 <= total * F.lit(threshold))
-    return running.agg(within.alias("products_within"), F.count(F.lit(1)).alias("product_count")).select(
+def pareto_share_of(ranked: DataFrame, threshold: float = 80) -> DataFrame:
+    within = F.count_if(F.col("_cum_rows") * 100 <= F.col("_total") * F.lit(threshold))
+    return ranked.agg(within.alias("products_within"), F.count(F.lit(1)).alias("product_count")).select(
         F.col("products_within").cast("bigint"),
         F.col("product_count").cast("bigint"),
         pct("products_within", "product_count").alias("share_pct"),
     )
 
 
+def pareto_share(e: DataFrame, threshold: float = 80) -> DataFrame:
+    """Share of sold products whose row-by-row cumulative share stays within ``threshold``."""
+    return pareto_share_of(product_running(e), threshold)
+
+
 def abc_summary(e: DataFrame, a: float = 70, b: float = 90) -> DataFrame:
-    running, total = _row_running(e)
-    classed = running.withColumn("abc_class", abc_class(F.col("_cum"), total, a, b))
+    ranked = product_running(e)
+    classed = ranked.withColumn("abc_class", abc_class(F.col("_cum_rows"), F.col("_total"), a, b))
     return (
         classed.groupBy("abc_class")
-        .agg(F.count(F.lit(1)).alias("product_count"), F.sum("_rev").alias("_rev"))
-        .select("abc_class", "product_count", F.col("_rev").cast("double").alias("total_revenue"), pct("_rev", total, 1).alias("revenue_pct"))
+        .agg(F.count(F.lit(1)).alias("product_count"), F.sum("_rev").alias("_rev"), F.max("_total").alias("_total"))
+        .select("abc_class", "product_count", F.col("_rev").cast("double").alias("total_revenue"), pct("_rev", "_total", 1).alias("revenue_pct"))
         .orderBy("abc_class")
     )
 
@@ -665,18 +672,28 @@ def basket_pairs(e: DataFrame, min_count: int = 2) -> DataFrame:
 
 
 def key_insights(e: DataFrame, sales: DataFrame, returns: DataFrame) -> DataFrame:
-    """Totals, margin, best category, country and product, return rate and Pareto share."""
+    """Totals, margin, best category, country and product, return rate and Pareto share.
+
+    The lines are rolled up once to (category, country, product) - a table bounded by the
+    dimensions, not by the sales - and written to the checkpoint folder; every headline
+    figure then reads that small table.
+    """
+    from ledgerline.session import materialize
+
     spark = e.sparkSession
+    rollup = materialize(
+        e.groupBy("category_name", "country", "product_name").agg(F.sum("revenue").alias("revenue"), F.sum("profit").alias("_profit"))
+    )
 
     def best(col: str):
-        top = e.groupBy(col).agg(F.sum("revenue").alias("_rev")).orderBy(F.col("_rev").desc(), F.col(col).asc()).limit(1)
+        top = rollup.groupBy(col).agg(F.sum("revenue").alias("_rev")).orderBy(F.col("_rev").desc(), F.col(col).asc()).limit(1)
         return top.select(col).scalar(), top.select(F.col("_rev").cast("double")).scalar()
 
     cat, cat_rev = best("category_name")
     country, country_rev = best("country")
     product, product_rev = best("product_name")
-    rev = e.select(F.sum("revenue").cast("double")).scalar()
-    profit = e.select(F.sum("profit").cast("double")).scalar()
+    rev = rollup.select(F.sum("revenue").cast("double")).scalar()
+    profit = rollup.select(F.sum("_profit").cast("double")).scalar()
     return _one_row(
         spark,
         total_revenue=rev,
@@ -689,7 +706,7 @@ def key_insights(e: DataFrame, sales: DataFrame, returns: DataFrame) -> DataFram
         top_product=product,
         top_product_revenue=product_rev,
         return_rate_pct=return_rate(sales, returns).select("return_rate_pct").scalar(),
-        pareto_share_pct=pareto_share(e).select("share_pct").scalar(),
+        pareto_share_pct=pareto_share(rollup).select("share_pct").scalar(),
     )
 
 

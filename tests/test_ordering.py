@@ -7,7 +7,7 @@ import random
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ledgerline.operators import global_positions, running_share_range, tiles
+from ledgerline.operators import global_positions, running_share, tiles
 
 
 def _data(spark, n=997, seed=7):
@@ -44,8 +44,14 @@ def test_positions_do_not_depend_on_partition_count(spark):
 
 def test_range_share_equals_default_window_frame(spark):
     df = _data(spark).withColumn("v", F.col("v").cast("decimal(18,4)"))
-    ours = running_share_range(df, "v", "share", partitions=5).select("k", F.round("share", 9).alias("s"))
+    order = [F.col("v").desc(), F.col("k").asc()]
+    ours = running_share(df, "v", order, partitions=5).select("k", "cum_rows", "cum_range", "total", "count")
     w = Window.orderBy(F.col("v").desc())
-    total = df.agg(F.sum("v")).collect()[0][0]
-    ref = df.select("k", F.round(F.sum("v").over(w).cast("double") / float(total) * 100, 9).alias("s"))
+    ref = df.select(
+        "k",
+        F.sum("v").over(Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)).alias("cum_rows"),
+        F.sum("v").over(w).alias("cum_range"),
+        F.sum("v").over(Window.partitionBy()).alias("total"),
+        F.count(F.lit(1)).over(Window.partitionBy()).alias("count"),
+    )
     assert sorted(map(tuple, ours.collect())) == sorted(map(tuple, ref.collect()))
