@@ -147,10 +147,10 @@ def clean_customer_rows(valid: DataFrame, as_of: Column) -> DataFrame:
 def one_row_per_key(df: DataFrame, key: str) -> DataFrame:
     """Keep one row per key: exact repeats collapse, conflicting rows keep the smallest.
 
-    The pick is deterministic (the minimum of the whole row as a struct), so reruns and
-    retried tasks agree.  Grouping on the key's decimal text rather than on the key itself
-    leaves a later join on the key free to shuffle both sides, which lets adaptive
-    execution split the partition of a very hot customer in that join.
+    The pick is deterministic (the minimum of the whole row as a struct, key first), so
+    reruns and retried tasks agree.  Grouping on the key's decimal text rather than on the
+    key itself leaves a later join on the key free to shuffle both sides, which lets
+    adaptive execution split the partition of a very hot customer in that join.
     """
     others = [c for c in df.columns if c != key]
     row = F.struct(*[F.col(key)] + [F.col(c) for c in others])
@@ -166,8 +166,10 @@ def clean_customers(shoppers: DataFrame, clean_sales_df: DataFrame) -> tuple[Dat
     per customer key.
     """
     valid, rejected = split_invalid_keys(shoppers, "customer_key")
-    rows = clean_customer_rows(valid, snapshot_date(clean_sales_df))
-    return one_row_per_key(rows, "customer_key"), rejected
+    # Deduplicate the raw rows first: the cleaning below then runs once per customer, and
+    # a report that uses no customer attribute lets Spark prune that work entirely.
+    picked = one_row_per_key(valid.select("key_value", *shoppers.columns), "key_value")
+    return clean_customer_rows(picked, snapshot_date(clean_sales_df)), rejected
 
 
 def product_columns(catalog: DataFrame) -> DataFrame:

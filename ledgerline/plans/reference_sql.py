@@ -78,6 +78,13 @@ valid_shoppers as (
   select *, try_cast({_strip('customer_key')} as bigint) as key_value
   from shoppers where regexp_full_match({_strip('customer_key')}, '[0-9]+')
 ),
+picked_shoppers as (
+  select * from valid_shoppers
+  qualify row_number() over (partition by key_value order by customer_key nulls first, prefix nulls first,
+      first_name nulls first, last_name nulls first, birth_date nulls first, marital_status nulls first,
+      gender nulls first, annual_income nulls first, total_children nulls first, education_level nulls first,
+      occupation nulls first, home_owner nulls first) = 1
+),
 customer_rows as (
   select key_value as customer_key, prefix,
          {_title(_strip('first_name'))} as first_name, {_title(_strip('last_name'))} as last_name,
@@ -88,17 +95,13 @@ customer_rows as (
          {_missing('education_level', 'Unknown')} as education_level, {_missing('occupation', 'Unknown')} as occupation,
          {_missing('home_owner', 'U')} as home_owner,
          cast(trunc(datediff('day', {_parse_date('birth_date')}, (select max(order_date) from clean_sales)) / 365.25) as integer) as age
-  from valid_shoppers
+  from picked_shoppers
 ),
 clean_customers as (
   select customer_key, prefix, first_name, last_name, full_name, birth_date, marital_status, gender, annual_income,
          total_children, education_level, occupation, home_owner, age, {_age_band('age')} as age_band,
          {_income_band('annual_income')} as income_band
   from customer_rows
-  qualify row_number() over (partition by customer_key order by prefix nulls first, first_name nulls first,
-      last_name nulls first, full_name nulls first, birth_date nulls first, marital_status nulls first, gender nulls first,
-      annual_income nulls first, total_children nulls first, education_level nulls first, occupation nulls first,
-      home_owner nulls first, age nulls first) = 1
 ),
 clean_products as (
   select c.product_key, c.subcategory_key, c.product_sku, c.product_name, c.model_name,
