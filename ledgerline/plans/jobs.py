@@ -500,6 +500,19 @@ def key_insights(spark, root):
     return reports.key_insights(sales_op(star), star.sales, star.returns)
 
 
+def return_rate_by_territory(spark, root):
+    star = _star(spark, root)
+    return reports.return_rate_by_territory(sales_op(star), returns_op(star))
+
+
+def order_size_distribution(spark, root):
+    return reports.order_size_distribution(_e(spark, root))
+
+
+def cohort_repeat_revenue(spark, root):
+    return reports.cohort_repeat_revenue(_e(spark, root))
+
+
 def approx_monthly_buyers(spark, root):
     return reports.approx_monthly_buyers(_e(spark, root))
 

@@ -594,6 +594,36 @@ left join (select product_key, sum(return_quantity) as ret from r group by produ
 left join catalog c on s.product_key = c.product_key
 """
 
+RETURN_RATE_BY_TERRITORY_SQL = BASE + f"""
+select s.country, s.region, cast(coalesce(x.ret, 0) as bigint) as units_returned, cast(s.sold as bigint) as units_sold,
+       {_pct('coalesce(x.ret, 0)', 's.sold')} as return_rate_pct
+from (select country, region, sum(quantity) as sold from e group by country, region) s
+left join (select country, region, sum(return_quantity) as ret from r group by country, region) x
+  on s.country = x.country and s.region = x.region
+"""
+
+ORDER_SIZE_DISTRIBUTION_SQL = BASE + f"""
+select cast(lines as integer) as lines_per_order, cast(units as bigint) as units_per_order, count(*) as orders,
+       {_pct('count(*)', 'sum(count(*)) over ()')} as share_of_orders_pct, cast(sum(rev) as double) as revenue
+from (select order_number, count(*) as lines, sum(quantity) as units, sum(revenue) as rev from e group by order_number)
+group by lines, units
+"""
+
+COHORT_REPEAT_REVENUE_SQL = BASE + f"""
+select strftime(first_date, '%Y-%m') as cohort_month, count(*) as customers,
+       count(*) filter (where n_orders > 1) as repeat_customers,
+       {_pct('count(*) filter (where n_orders > 1)', 'count(*)')} as repeat_rate_pct,
+       cast(sum(first_rev) as double) as first_order_revenue, cast(sum(total_rev - first_rev) as double) as later_revenue
+from (select customer_key, count(*) as n_orders, sum(rev) as total_rev,
+             min(d) filter (where seq = 1) as first_date, sum(rev) filter (where seq = 1) as first_rev
+      from (select customer_key, order_number, d, rev,
+                   row_number() over (partition by customer_key order by d, order_number) as seq
+            from (select customer_key, order_number, min(order_date) as d, sum(revenue) as rev
+                  from e group by customer_key, order_number))
+      group by customer_key)
+group by 1
+"""
+
 RETURNS_VS_SALES_MONTHLY_SQL = BASE + """
 select x.year, x.month, x.month_name, cast(x.ret as bigint) as units_returned, cast(s.sold as bigint) as units_sold
 from (select cast(year(return_date) as integer) as year, cast(month(return_date) as integer) as month,
@@ -891,4 +921,7 @@ REFERENCE_SQL = {
     "abc_summary": ABC_SUMMARY_SQL,
     "streaming_monthly_revenue": STREAMING_MONTHLY_REVENUE_SQL,
     "streaming_sales_ingest": STREAMING_SALES_INGEST_SQL,
+    "return_rate_by_territory": RETURN_RATE_BY_TERRITORY_SQL,
+    "order_size_distribution": ORDER_SIZE_DISTRIBUTION_SQL,
+    "cohort_repeat_revenue": COHORT_REPEAT_REVENUE_SQL,
 }

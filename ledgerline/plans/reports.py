@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgerline.functions import AGE_BAND_LABELS, INCOME_BAND_LABELS, age_band, pct
 from ledgerline.operators.ordering import running_share, tiles
+from ledgerline.session import materialize
 
 
 def msum(c: str, alias: str) -> Column:
@@ -445,7 +446,6 @@ def rfm_base(e: DataFrame) -> DataFrame:
     The customer-level table is written to the checkpoint folder once, so the latest
     order overall (for recency) and the scores read it instead of re-running the joins.
     """
-    from ledgerline.session import materialize
 
     base = e.groupBy("customer_key").agg(
         F.max("customer_name").alias("customer_name"),
@@ -630,6 +630,16 @@ def return_rate_by_product(e: DataFrame, r: DataFrame, catalog: DataFrame) -> Da
     )
 
 
+def return_rate_by_territory(e: DataFrame, r: DataFrame) -> DataFrame:
+    """Units returned over units sold per sales territory (country and region).
+
+    Sales and returns both carry the territory of the line, so each fact is reduced to
+    one row per territory before the two meet; territories with sales but no returns
+    show 0 returned.
+    """
+    return _rate_by(e, r, ["country", "region"]).orderBy(F.col("return_rate_pct").desc_nulls_last(), "country", "region")
+
+
 def returns_vs_sales_monthly(e: DataFrame, returns: DataFrame, calendar: DataFrame) -> DataFrame:
     """Per calendar month with returns: units returned and units sold (NULL without sales)."""
     days = calendar.select(F.col("cal_date").alias("return_date"))
@@ -646,6 +656,65 @@ def top_returned_products(r: DataFrame, n: int = 10) -> DataFrame:
     return top.select("rank_pos", "product_name", "total_returned", F.col("_value").cast("double").alias("returned_value")).orderBy("rank_pos")
 
 
+def order_size_distribution(e: DataFrame) -> DataFrame:
+    """Orders by size: how many orders have each count of lines and total of units.
+
+    Lines are reduced to one row per order first (partially aggregated in every task, so
+    even a huge order leaves one row per task before the shuffle); the second grouping
+    runs over orders.  The grouped table is written to the checkpoint folder once, and
+    the share of all orders divides by its order total taken as a scalar subquery over
+    that copy, so the sales are evaluated once and no task holds the whole table.
+    """
+    per_order = e.groupBy("order_number").agg(
+        F.count(F.lit(1)).alias("_lines"), F.sum("quantity").alias("_units"), F.sum("revenue").alias("_rev")
+    )
+    sizes = per_order.groupBy(
+        F.col("_lines").cast("int").alias("lines_per_order"), F.col("_units").cast("bigint").alias("units_per_order")
+    ).agg(F.count(F.lit(1)).alias("orders"), F.sum("_rev").alias("_rev"))
+    sizes = materialize(sizes)
+    all_orders = sizes.select(F.sum("orders")).scalar()
+    return sizes.select(
+        "lines_per_order",
+        "units_per_order",
+        "orders",
+        pct("orders", all_orders).alias("share_of_orders_pct"),
+        F.col("_rev").cast("double").alias("revenue"),
+    ).orderBy("lines_per_order", "units_per_order")
+
+
+def cohort_repeat_revenue(e: DataFrame) -> DataFrame:
+    """Customers by the month of their first order: who came back, and what they spent later.
+
+    A customer's first order is the earliest by date (the smallest order number breaks a
+    tie); a repeat customer placed more than one order.  ``first_order_revenue`` is the
+    revenue of the first orders and ``later_revenue`` that of every other order of the
+    cohort.  Two groupings, each partially aggregated before its shuffle: lines to one row
+    per (customer, order), then orders to one row per customer.
+    """
+    per_order = e.groupBy("customer_key", "order_number").agg(
+        F.min("order_date").alias("_date"), F.sum("revenue").alias("_rev")
+    )
+    per_customer = per_order.groupBy("customer_key").agg(
+        F.min(F.struct("_date", "order_number", "_rev")).alias("_first"),
+        F.count(F.lit(1)).alias("_orders"),
+        F.sum("_rev").alias("_total"),
+    )
+    cohorts = per_customer.groupBy(F.date_format("_first._date", "yyyy-MM").alias("cohort_month")).agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.count_if(F.col("_orders") > 1).alias("repeat_customers"),
+        F.sum("_first._rev").alias("_first_rev"),
+        F.sum(F.col("_total") - F.col("_first._rev")).alias("_later_rev"),
+    )
+    return cohorts.select(
+        "cohort_month",
+        "customers",
+        "repeat_customers",
+        pct("repeat_customers", "customers").alias("repeat_rate_pct"),
+        F.col("_first_rev").cast("double").alias("first_order_revenue"),
+        F.col("_later_rev").cast("double").alias("later_revenue"),
+    ).orderBy("cohort_month")
+
+
 # ------------------------------------------------------------------ baskets
 
 
@@ -678,7 +747,6 @@ def key_insights(e: DataFrame, sales: DataFrame, returns: DataFrame) -> DataFram
     dimensions, not by the sales - and written to the checkpoint folder; every headline
     figure then reads that small table.
     """
-    from ledgerline.session import materialize
 
     spark = e.sparkSession
     rollup = materialize(

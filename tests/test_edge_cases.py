@@ -259,3 +259,49 @@ def test_money_sums_do_not_depend_on_partitioning(spark):
     many = reports.category_performance(e.repartition(7)).collect()[0].total_revenue
     assert one == many == 20.0
     assert isinstance(e.schema["revenue"].dataType, DecimalType)
+
+
+def test_cohort_first_order_tie_broken_by_order_number(spark):
+    e = make_e(
+        spark,
+        [
+            # customer 1: two orders on its first day, then one later order
+            ("2021-01-05", "SO2", "a", 1, 10),
+            ("2021-01-05", "SO1", "b", 1, 5),
+            ("2021-03-01", "SO9", "a", 1, 7),
+            # customer 2: one order of two lines
+            ("2021-01-20", "SO3", "a", 2, 4),
+            ("2021-01-20", "SO3", "b", 2, 6),
+            # customer 3: first order in February, never back
+            ("2021-02-02", "SO4", "a", 3, 3),
+        ],
+    )
+    got = {r.cohort_month: r for r in reports.cohort_repeat_revenue(e).collect()}
+    jan, feb = got["2021-01"], got["2021-02"]
+    assert (jan.customers, jan.repeat_customers, jan.repeat_rate_pct) == (2, 1, 50.0)
+    # SO1 is customer 1's first order (same day as SO2, smaller number); SO3 is customer 2's
+    assert jan.first_order_revenue == 15.0 and jan.later_revenue == 17.0
+    assert (feb.customers, feb.repeat_customers, feb.first_order_revenue, feb.later_revenue) == (1, 0, 3.0, 0.0)
+
+
+def test_order_sizes_count_orders_by_lines_and_units(spark):
+    e = make_e(
+        spark,
+        [
+            ("2021-01-05", "SO1", "a", 1, 10),
+            ("2021-01-05", "SO1", "b", 1, 5),
+            ("2021-01-06", "SO2", "a", 2, 4),
+            ("2021-01-07", "SO3", "c", 3, 1),
+            ("2021-01-07", "SO3", "c", 3, 1),
+        ],
+    ).withColumn("quantity", F.when(F.col("order_number") == "SO3", 2).otherwise(1))
+    got = [tuple(r) for r in reports.order_size_distribution(e).collect()]
+    assert got == [(1, 1, 1, 33.33, 4.0), (2, 2, 1, 33.33, 15.0), (2, 4, 1, 33.33, 2.0)]
+
+
+def test_return_rate_by_territory_keeps_territories_without_returns(spark):
+    e = make_e(spark, [("2021-01-05", "SO1", "a", 1, 10), ("2021-01-05", "SO2", "a", 1, 10)]).withColumn("region", F.lit("North"))
+    e = e.unionByName(make_e(spark, [("2021-01-06", "SO3", "a", 2, 4)]).withColumn("region", F.lit("South")))
+    r = spark.createDataFrame([("X", "North", 1)], "country string, region string, return_quantity int")
+    got = {r.region: (r.units_returned, r.units_sold, r.return_rate_pct) for r in reports.return_rate_by_territory(e, r).collect()}
+    assert got == {"North": (1, 2, 50.0), "South": (0, 1, 0.0)}
