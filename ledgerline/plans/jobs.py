@@ -37,7 +37,7 @@ from ledgerline.plans.cleaning import (
     product_hierarchy as hierarchy_op,
     split_invalid_keys,
 )
-from ledgerline.plans.star import Star, master_table as master_op, returns_enriched as returns_op, sales_enriched as sales_op, star_from_raw, with_double_money
+from ledgerline.plans.star import Star, customer_sales, master_table as master_op, returns_enriched as returns_op, sales_enriched as sales_op, star_from_raw, with_double_money
 from ledgerline.session import work_dir
 from ledgerline.sources import load_raw, write_table
 from ledgerline.operators.ordering import global_positions
@@ -54,6 +54,11 @@ def _e(spark: SparkSession, root: str) -> DataFrame:
     return sales_op(_star(spark, root))
 
 
+def _by_customer(spark: SparkSession, root: str, *extra: str) -> DataFrame:
+    """E rolled up per customer (and ``extra`` columns) before the customer join."""
+    return customer_sales(_star(spark, root), ("customer_key", *extra))
+
+
 def _master(spark: SparkSession, root: str) -> DataFrame:
     return master_op(_star(spark, root))
 
@@ -351,15 +356,15 @@ def category_performance(spark, root):
 
 
 def revenue_by_gender(spark, root):
-    return reports.revenue_by_gender(_e(spark, root))
+    return reports.revenue_by_gender(_by_customer(spark, root))
 
 
 def revenue_by_income_band(spark, root):
-    return reports.revenue_by_income_band(_e(spark, root))
+    return reports.revenue_by_income_band(_by_customer(spark, root))
 
 
 def revenue_by_age_band(spark, root):
-    return reports.revenue_by_age_band(_e(spark, root))
+    return reports.revenue_by_age_band(_by_customer(spark, root))
 
 
 def ordered_band_totals(spark, root):
@@ -367,7 +372,7 @@ def ordered_band_totals(spark, root):
 
 
 def revenue_by_occupation_education(spark, root):
-    return reports.revenue_by_occupation_education(_e(spark, root))
+    return reports.revenue_by_occupation_education(_by_customer(spark, root))
 
 
 def revenue_by_occupation(spark, root):
@@ -375,15 +380,15 @@ def revenue_by_occupation(spark, root):
 
 
 def buyer_frequency(spark, root):
-    return reports.buyer_frequency(_e(spark, root))
+    return reports.buyer_frequency(_by_customer(spark, root, "order_number"))
 
 
 def average_order_value(spark, root):
-    return reports.average_order_value(_e(spark, root))
+    return reports.average_order_value(_by_customer(spark, root, "order_number"))
 
 
 def top_customers(spark, root):
-    return reports.top_customers(_e(spark, root))
+    return reports.top_customers(_by_customer(spark, root, "order_number"))
 
 
 def revenue_by_country(spark, root):
@@ -435,23 +440,23 @@ def top_returned_products(spark, root):
 
 
 def customer_quartiles(spark, root):
-    return reports.customer_quartiles(_e(spark, root))
+    return reports.customer_quartiles(_by_customer(spark, root))
 
 
 def rfm_metrics(spark, root):
-    return reports.rfm_metrics(_e(spark, root))
+    return reports.rfm_metrics(_by_customer(spark, root, "order_number", "order_date"))
 
 
 def rfm_scores(spark, root):
-    return reports.rfm_scores(_e(spark, root))
+    return reports.rfm_scores(_by_customer(spark, root, "order_number", "order_date"))
 
 
 def rfm_segments(spark, root):
-    return reports.rfm_segments(_e(spark, root))
+    return reports.rfm_segments(_by_customer(spark, root, "order_number", "order_date"))
 
 
 def days_to_repeat(spark, root):
-    return reports.days_to_repeat(_e(spark, root))
+    return reports.days_to_repeat(_by_customer(spark, root, "order_number", "order_date"))
 
 
 def top_subcategories(spark, root):
@@ -510,7 +515,7 @@ def order_size_distribution(spark, root):
 
 
 def cohort_repeat_revenue(spark, root):
-    return reports.cohort_repeat_revenue(_e(spark, root))
+    return reports.cohort_repeat_revenue(_by_customer(spark, root, "order_number", "order_date"))
 
 
 def approx_monthly_buyers(spark, root):

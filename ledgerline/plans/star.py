@@ -115,16 +115,28 @@ def _territory(star: Star) -> DataFrame:
     return star.territories.select("territory_key", F.col("area_name").alias("region"), "country", "continent")
 
 
-def sales_enriched(star: Star) -> DataFrame:
-    """E: every cleaned line that finds all its dimensions, with exact line measures."""
+CUSTOMER_ATTRIBUTES = [
+    "customer_name", "gender", "marital_status", "annual_income", "income_band", "age", "occupation", "education_level",
+]
+
+
+def _customer_attributes(star: Star) -> DataFrame:
+    return star.customers.select(
+        "customer_key", F.col("full_name").alias("customer_name"), *CUSTOMER_ATTRIBUTES[1:]
+    )
+
+
+def _lines_with_lookups(star: Star) -> DataFrame:
+    """Cleaned lines inner-joined to product hierarchy, territory and calendar, with measures.
+
+    Every lookup here is bounded by the catalog and calendar, so each join is a broadcast
+    behind Spark's size check and the lines are not shuffled.  The customer join, the only
+    one that grows with the data, is left to the caller.
+    """
     catalog = product_columns(star.catalog).select(
         "product_key", "subcategory_key", "product_name", "model_name", "product_color",
         "product_cost", "product_price", "product_margin",
     )
-    customers = star.customers.select(
-        "customer_key", F.col("full_name").alias("customer_name"), "gender", "marital_status",
-        "annual_income", "income_band", "age", "occupation", "education_level",
-    )
     calendar = calendar_dim(star.calendar).withColumnRenamed("cal_date", "order_date").drop("weekday_flag")
     sales = star.sales.select("order_date", "order_number", "line_item", "quantity", "product_key", "customer_key", "territory_key")
     return (
@@ -133,12 +145,32 @@ def sales_enriched(star: Star) -> DataFrame:
         .join(star.categories.select("category_key", "category_name"), "category_key")
         .join(_territory(star), "territory_key")
         .join(calendar, "order_date")
-        .join(customers, "customer_key")
         .transform(line_measures)
-        .select(*E_COLUMNS)
     )
 
 
+def sales_enriched(star: Star) -> DataFrame:
+    """E: every cleaned line that finds all its dimensions, with exact line measures."""
+    return _lines_with_lookups(star).join(_customer_attributes(star), "customer_key").select(*E_COLUMNS)
+
+
+def customer_sales(star: Star, grain: tuple[str, ...] = ("customer_key",)) -> DataFrame:
+    """E rolled up to ``grain`` (which starts with the customer key) before the customer join.
+
+    Holds the same lines as E - the same inner joins, the customer join last - with
+    quantity, revenue, cogs and profit summed per ``grain`` and the customer's attributes
+    added.  Sums and distinct counts over it equal those over E, but the lines are reduced
+    in every task before the shuffle on the customer key, so the shuffle carries one row
+    per customer (or per customer and order) and a customer holding a large share of the
+    lines costs one partial row per task instead of one hot join partition.
+    """
+    rolled = _lines_with_lookups(star).groupBy(*grain).agg(
+        F.sum("quantity").alias("quantity"), F.sum("revenue").alias("revenue"),
+        F.sum("cogs").alias("cogs"), F.sum("profit").alias("profit"),
+    )
+    return rolled.join(_customer_attributes(star), "customer_key")
+
+
 def master_table(star: Star) -> DataFrame:
     """Every cleaned sale, left-joined to product, customer and territory, with measures.
 

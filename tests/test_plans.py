@@ -40,3 +40,14 @@ def test_customer_tiles_avoid_a_global_window(spark, small_root):
     assert "ntile" not in plan
     # Offsets (one row per range partition) are broadcast back onto the ranked rows.
     assert "_part" in plan and "BroadcastHashJoin" in plan
+
+
+@pytest.mark.parametrize("name", ["revenue_by_gender", "average_order_value", "buyer_frequency"])
+def test_lines_are_rolled_up_before_the_customer_shuffle(spark, small_root, name):
+    plan = executed_plan(getattr(jobs, name)(spark, small_root))
+    # The shuffle on the customer key carries partial aggregates, never the raw lines.
+    rolled = re.search(
+        r"Exchange hashpartitioning\(customer_key#\d+L?[^)]*\).*\n[\s:|]*\+- HashAggregate\(keys=\[customer_key#\d+L?[^\]]*\], functions=\[(partial_|\])",
+        plan,
+    )
+    assert rolled, plan
