@@ -37,7 +37,7 @@ from ledgerline.plans.cleaning import (
     product_hierarchy as hierarchy_op,
     split_invalid_keys,
 )
-from ledgerline.plans.star import Star, customer_sales, master_table as master_op, returns_enriched as returns_op, sales_enriched as sales_op, star_from_raw, with_double_money
+from ledgerline.plans.star import Star, customer_sales, line_measures, master_table as master_op, returns_enriched as returns_op, sales_enriched as sales_op, star_from_raw, with_double_money
 from ledgerline.session import work_dir
 from ledgerline.sources import load_raw, write_table
 from ledgerline.operators.ordering import global_positions
@@ -303,8 +303,16 @@ def correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 
 def customer_income_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Lifetime revenue per buying customer with income, over the master table's lines.
+
+    The master table's lookups are left joins on unique keys, so they neither drop nor
+    repeat a line; revenue needs only the product price.  The lines are therefore priced
+    against the broadcast catalog and summed per customer before the one shuffle on the
+    customer key that meets the customer dimension.
+    """
     star = _star(spark, root)
-    return reports.customer_income_revenue(master_op(star), star.customers)
+    priced = star.sales.join(star.catalog.select("product_key", "product_price", "product_cost"), "product_key", "left").transform(line_measures)
+    return reports.customer_income_revenue(priced, star.customers)
 
 
 def income_revenue_correlation(spark: SparkSession, root: str) -> DataFrame:
