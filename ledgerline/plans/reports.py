@@ -416,9 +416,13 @@ def average_order_value(e: DataFrame, by: str = "marital_status") -> DataFrame:
     )
 
 
-def customer_income_revenue(master: DataFrame, customers_dim: DataFrame) -> DataFrame:
-    """Lifetime revenue per customer key found in the sales, with the customer's income."""
-    per = master.where(F.col("revenue").isNotNull()).groupBy("customer_key").agg(msum("revenue", "total_revenue"))
+def customer_income_revenue(lines: DataFrame, customers_dim: DataFrame) -> DataFrame:
+    """Lifetime revenue per customer key found in priced sales lines, with the customer's income.
+
+    ``lines`` needs ``customer_key`` and ``revenue`` (NULL for an unpriced line); the sum
+    per customer is taken before the customer dimension is joined.
+    """
+    per = lines.where(F.col("revenue").isNotNull()).groupBy("customer_key").agg(msum("revenue", "total_revenue"))
     return per.join(customers_dim.select("customer_key", "annual_income"), "customer_key", "left")
 
 
