@@ -55,7 +55,11 @@ def _e(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _by_customer(spark: SparkSession, root: str, *extra: str) -> DataFrame:
-    """E rolled up per customer (and ``extra`` columns) before the customer join."""
+    """E rolled up per customer (and ``extra`` columns) before the customer join.
+
+    Used by every report whose figures are sums and distinct counts over E: the result is
+    the same as over the lines, and only partial rows are shuffled to the customer join.
+    """
     return customer_sales(_star(spark, root), ("customer_key", *extra))
 
 
@@ -331,19 +335,19 @@ def approx_line_revenue_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def monthly_sales(spark, root):
-    return reports.monthly_sales(_e(spark, root))
+    return reports.monthly_sales(_by_customer(spark, root, "year", "month", "month_name", "order_number"))
 
 
 def kpi_summary(spark, root):
-    return reports.kpi_summary(_e(spark, root))
+    return reports.kpi_summary(_by_customer(spark, root, "order_number"))
 
 
 def yearly_trend(spark, root):
-    return reports.yearly_trend(_e(spark, root))
+    return reports.yearly_trend(_by_customer(spark, root, "year", "order_number"))
 
 
 def monthly_trend(spark, root):
-    return reports.monthly_trend(_e(spark, root))
+    return reports.monthly_trend(_by_customer(spark, root, "year", "month", "month_name"))
 
 
 def weekday_weekend(spark, root):
@@ -360,7 +364,7 @@ def seasonality_line(spark, root):
 
 
 def category_performance(spark, root):
-    return reports.category_performance(_e(spark, root))
+    return reports.category_performance(_by_customer(spark, root, "category_name"))
 
 
 def revenue_by_gender(spark, root):
@@ -400,11 +404,11 @@ def top_customers(spark, root):
 
 
 def revenue_by_country(spark, root):
-    return reports.revenue_by_country(_e(spark, root))
+    return reports.revenue_by_country(_by_customer(spark, root, "country"))
 
 
 def revenue_by_region(spark, root):
-    return reports.revenue_by_region(_e(spark, root))
+    return reports.revenue_by_region(_by_customer(spark, root, "country", "region"))
 
 
 def territory_share(spark, root):
