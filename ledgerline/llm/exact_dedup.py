@@ -111,11 +111,11 @@ def exact_groups(docs: DataFrame, **options) -> DataFrame:
 
     Returns doc_id, text_key, keep_id, group_size, kept and text_sha256.  The smallest doc_id
     of a group stays (NULL ids come last), and one row of it if that id is repeated.  Groups
-    are summed before they are joined back, so one of any size spreads over tasks.
+    are summed and stored before they are joined back, so Spark can split the join of a large one.
     """
     named = saved(named_documents(docs, **options))
     order = F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "row")
-    groups = named.groupBy("blocks", "name").agg(F.min(order).alias("first"), F.count(F.lit(1)).alias("group_size"))
+    groups = saved(named.groupBy("blocks", "name").agg(F.min(order).alias("first"), F.count(F.lit(1)).alias("group_size")))
     return named.join(groups, ["blocks", "name"]).select(
         "doc_id", "text_key", F.col("first.doc_id").alias("keep_id"), "group_size", (F.col("row") == F.col("first.row")).alias("kept"), "text_sha256"
     )
