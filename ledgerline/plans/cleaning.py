@@ -7,7 +7,7 @@ rejected rows with a reason, so nothing is silently lost:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions import (
@@ -147,15 +147,31 @@ def clean_customer_rows(valid: DataFrame, as_of: Column) -> DataFrame:
 def one_row_per_key(df: DataFrame, key: str) -> DataFrame:
     """Keep one row per key: exact repeats collapse, conflicting rows keep the smallest.
 
-    The pick is deterministic (the minimum of the whole row as a struct, key first), so
-    reruns and retried tasks agree.  Grouping on the key's decimal text rather than on the
+    Rows compare column by column in table order with NULLs last, so a complete row comes before
+    one with gaps, and reruns and retried tasks agree.  Grouping on the key's decimal text rather than on the
     key itself leaves a later join on the key free to shuffle both sides, which lets
     adaptive execution split the partition of a very hot customer in that join.
     """
     others = [c for c in df.columns if c != key]
-    row = F.struct(*[F.col(key)] + [F.col(c) for c in others])
+    row = F.struct(*[F.struct(F.col(c).isNull().alias("missing"), F.col(c).alias("value")).alias(c) for c in [key, *others]])
     picked = df.groupBy(F.col(key).cast("string").alias("_key_text")).agg(F.min(row).alias("_row"))
-    return picked.select(*[F.col("_row")[c].alias(c) for c in df.columns])
+    return picked.select(*[F.col("_row")[c]["value"].alias(c) for c in df.columns])
+
+
+def repeated_rows(df: DataFrame, key: str) -> DataFrame:
+    """The rows that :func:`one_row_per_key` sets aside, exact repeats included."""
+    order = [F.col(c).asc_nulls_last() for c in df.columns if c != key]
+    place = F.row_number().over(Window.partitionBy(key).orderBy(*order))
+    return df.withColumn("_place", place).where("_place > 1").drop("_place")
+
+
+def repeated_customers(shoppers: DataFrame) -> DataFrame:
+    """Raw rows of valid customer keys that the dimension does not take.
+
+    With the customer dimension and the rejected rows they add up to the input.
+    """
+    valid, _ = split_invalid_keys(shoppers, "customer_key")
+    return repeated_rows(valid.select("key_value", *shoppers.columns), "key_value").drop("key_value")
 
 
 def clean_customers(shoppers: DataFrame, clean_sales_df: DataFrame) -> tuple[DataFrame, DataFrame]:

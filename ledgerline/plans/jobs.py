@@ -37,7 +37,19 @@ from ledgerline.plans.cleaning import (
     product_hierarchy as hierarchy_op,
     split_invalid_keys,
 )
-from ledgerline.plans.star import Star, customer_sales, line_measures, master_table as master_op, returns_enriched as returns_op, sales_enriched as sales_op, star_from_raw, with_double_money
+from ledgerline.plans.star import (
+    Star,
+    customer_sales,
+    known_customer_sales,
+    line_measures,
+    master_by_customer,
+    master_lines,
+    star_from_raw,
+    with_double_money,
+)
+from ledgerline.plans.star import master_table as master_op
+from ledgerline.plans.star import returns_enriched as returns_op
+from ledgerline.plans.star import sales_enriched as sales_op
 from ledgerline.session import work_dir
 from ledgerline.sources import load_raw, write_table
 from ledgerline.operators.ordering import global_positions
@@ -54,6 +66,10 @@ def _e(spark: SparkSession, root: str) -> DataFrame:
     return sales_op(_star(spark, root))
 
 
+def _sold(spark: SparkSession, root: str, *keys: str) -> DataFrame:
+    return known_customer_sales(_star(spark, root), *keys)
+
+
 def _by_customer(spark: SparkSession, root: str, *extra: str) -> DataFrame:
     """E rolled up per customer (and ``extra`` columns) before the customer join.
 
@@ -87,8 +103,8 @@ def master_table(spark: SparkSession, root: str) -> DataFrame:
     return with_double_money(m.drop("occupation", "product_margin"))
 
 
-def _write_and_read(spark: SparkSession, df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
-    path = f"{work_dir(spark, 'tables')}/{name}"
+def _write_and_read(spark: SparkSession, root: str, df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
+    path = f"{work_dir(spark, 'tables', root)}/{name}"
     write_table(df, path, partition_by=partition_by)
     return spark.read.parquet(path).select(*df.columns)
 
@@ -96,18 +112,19 @@ def _write_and_read(spark: SparkSession, df: DataFrame, name: str, partition_by:
 def clean_sales(spark: SparkSession, root: str) -> DataFrame:
     """Write the cleaned sales (and the quarantine beside it), replacing earlier output."""
     star = _star(spark, root)
-    _write_and_read(spark, star.sales_quarantine, "sales_quarantine")
-    return _write_and_read(spark, star.sales, "clean_sales")
+    _write_and_read(spark, root, star.sales_quarantine, "sales_quarantine")
+    return _write_and_read(spark, root, star.sales, "clean_sales")
 
 
 def clean_customers(spark: SparkSession, root: str) -> DataFrame:
     star = _star(spark, root)
-    _write_and_read(spark, star.customer_rejects, "customer_rejects")
-    return _write_and_read(spark, star.customers, "clean_customers")
+    _write_and_read(spark, root, star.customer_rejects, "customer_rejects")
+    _write_and_read(spark, root, star.customer_repeats, "customer_repeats")
+    return _write_and_read(spark, root, star.customers, "clean_customers")
 
 
 def clean_products(spark: SparkSession, root: str) -> DataFrame:
-    return _write_and_read(spark, _star(spark, root).products, "clean_products")
+    return _write_and_read(spark, root, _star(spark, root).products, "clean_products")
 
 
 def product_hierarchy(spark: SparkSession, root: str) -> DataFrame:
@@ -169,9 +186,10 @@ def build_star(spark: SparkSession, root: str) -> DataFrame:
         "fact_returns": (returns.withColumn("year", F.year("return_date")), ("year",)),
         "rejected_sales": (star.sales_quarantine, ()),
         "rejected_customers": (star.customer_rejects, ()),
+        "repeated_customers": (star.customer_repeats, ()),
         "rejected_returns": (star.return_rejects, ()),
     }
-    base = work_dir(spark, "star")
+    base = work_dir(spark, "star", root)
     rows = []
     for name, (df, parts) in tables.items():
         path = f"{base}/{name}"
@@ -183,6 +201,7 @@ def build_star(spark: SparkSession, root: str) -> DataFrame:
 def export_cleaned_tables(spark: SparkSession, root: str) -> DataFrame:
     """Write the six cleaned tables as header CSV folders, replacing earlier output."""
     from ledgerline.sources import csv_ready, export_tables
+    from ledgerline.sources.files import CSV_TEXT
 
     star = _star(spark, root)
     tables = {
@@ -193,8 +212,8 @@ def export_cleaned_tables(spark: SparkSession, root: str) -> DataFrame:
         "calendar": calendar_dim_op(star.calendar),
         "returns": star.returns,
     }
-    written = export_tables({k: csv_ready(v) for k, v in tables.items()}, work_dir(spark, "export"), fmt="csv")
-    counts = [spark.read.option("header", True).csv(path).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows", F.lit(path).alias("path")) for name, path in written]
+    written = export_tables({k: csv_ready(v) for k, v in tables.items()}, work_dir(spark, "export", root), fmt="csv")
+    counts = [spark.read.options(**CSV_TEXT).option("multiLine", True).csv(path).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows", F.lit(path).alias("path")) for name, path in written]
     return _union(counts)
 
 
@@ -252,21 +271,21 @@ def iqr_outliers(spark: SparkSession, root: str) -> DataFrame:
 def foreign_key_audit(spark: SparkSession, root: str) -> DataFrame:
     star = _star(spark, root)
     checks = [
-        ("sales.customer_key -> clean_customers", star.sales, "customer_key", star.customers, "customer_key"),
-        ("sales.product_key -> catalog", star.sales, "product_key", star.catalog, "product_key"),
-        ("sales.territory_key -> sales_areas", star.sales, "territory_key", star.territories, "territory_key"),
-        ("sales.order_date -> calendar_days", star.sales, "order_date", star.calendar, "cal_date"),
-        ("returns.product_key -> catalog", star.returns, "product_key", star.catalog, "product_key"),
-        ("returns.territory_key -> sales_areas", star.returns, "territory_key", star.territories, "territory_key"),
-        ("catalog.subcategory_key -> product_subcats", star.catalog, "subcategory_key", star.subcategories, "subcategory_key"),
-        ("product_subcats.category_key -> product_cats", star.subcategories, "category_key", star.categories, "category_key"),
+        ("sales.customer_key to clean_customers", star.sales, "customer_key", star.customers, "customer_key"),
+        ("sales.product_key to catalog", star.sales, "product_key", star.catalog, "product_key"),
+        ("sales.territory_key to sales_areas", star.sales, "territory_key", star.territories, "territory_key"),
+        ("sales.order_date to calendar_days", star.sales, "order_date", star.calendar, "cal_date"),
+        ("returns.product_key to catalog", star.returns, "product_key", star.catalog, "product_key"),
+        ("returns.territory_key to sales_areas", star.returns, "territory_key", star.territories, "territory_key"),
+        ("catalog.subcategory_key to product_subcats", star.catalog, "subcategory_key", star.subcategories, "subcategory_key"),
+        ("product_subcats.category_key to product_cats", star.subcategories, "category_key", star.categories, "category_key"),
     ]
     return _union([orphan_audit(*c) for c in checks])
 
 
 def dataset_summary(spark: SparkSession, root: str) -> DataFrame:
     star = _star(spark, root)
-    return reports.dataset_summary(master_op(star), star.customers, star.catalog, star.territories, star.returns)
+    return reports.dataset_summary(master_lines(star), star.customers, star.catalog, star.territories, star.returns)
 
 
 # ---------------------------------------------------------------- statistics
@@ -295,7 +314,7 @@ def box_stats(spark: SparkSession, root: str) -> DataFrame:
 
 def box_stats_by_group(spark: SparkSession, root: str) -> DataFrame:
     star = _star(spark, root)
-    master = master_op(star).where(F.col("category_name").isNotNull())
+    master = master_lines(star).where(F.col("category_name").isNotNull())
     rev = box_stats_op(master, "revenue", ["category_name"]).select(F.lit("revenue_by_category").alias("kind"), F.col("category_name").alias("group_name"), "*").drop("category_name")
     cust = star.customers.where(F.col("income_band").isNotNull())
     age = box_stats_op(cust, "age", ["income_band"]).select(F.lit("age_by_income_band").alias("kind"), F.col("income_band").alias("group_name"), "*").drop("income_band")
@@ -325,7 +344,7 @@ def income_revenue_correlation(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_line_revenue_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    lines = _master(spark, root).where(F.col("category_name").isNotNull() & F.col("revenue").isNotNull())
+    lines = master_lines(_star(spark, root)).where(F.col("category_name").isNotNull() & F.col("revenue").isNotNull())
     q = approx_quartiles(lines, "revenue", ["category_name"])
     iqr = F.col("q3") - F.col("q1")
     return q.withColumns({"lower_bound": F.col("q1") - 1.5 * iqr, "upper_bound": F.col("q3") + 1.5 * iqr}).orderBy("category_name")
@@ -352,15 +371,15 @@ def monthly_trend(spark, root):
 
 def weekday_weekend(spark, root):
     star = _star(spark, root)
-    return reports.weekday_weekend(sales_op(star), calendar_dim_op(star.calendar))
+    return reports.weekday_weekend(known_customer_sales(star, "order_date", "order_number"), calendar_dim_op(star.calendar))
 
 
 def seasonality_monthly(spark, root):
-    return reports.seasonality_monthly(_e(spark, root))
+    return reports.seasonality_monthly(_sold(spark, root, "year", "month", "month_name"))
 
 
 def seasonality_line(spark, root):
-    return reports.seasonality_line(_master(spark, root))
+    return reports.seasonality_line(master_lines(_star(spark, root)))
 
 
 def category_performance(spark, root):
@@ -380,7 +399,7 @@ def revenue_by_age_band(spark, root):
 
 
 def ordered_band_totals(spark, root):
-    return reports.ordered_band_totals(_master(spark, root))
+    return reports.ordered_band_totals(master_by_customer(_star(spark, root)))
 
 
 def revenue_by_occupation_education(spark, root):
@@ -388,7 +407,7 @@ def revenue_by_occupation_education(spark, root):
 
 
 def revenue_by_occupation(spark, root):
-    return reports.revenue_by_occupation(_master(spark, root))
+    return reports.revenue_by_occupation(master_by_customer(_star(spark, root)))
 
 
 def buyer_frequency(spark, root):
@@ -412,15 +431,15 @@ def revenue_by_region(spark, root):
 
 
 def territory_share(spark, root):
-    return reports.territory_share(_e(spark, root))
+    return reports.territory_share(_sold(spark, root, "region"))
 
 
 def top_category_per_continent(spark, root):
-    return reports.top_category_per_continent(_e(spark, root))
+    return reports.top_category_per_continent(_sold(spark, root, "continent", "category_name"))
 
 
 def top_regions(spark, root):
-    return reports.top_regions(_master(spark, root))
+    return reports.top_regions(master_lines(_star(spark, root)))
 
 
 def return_rate(spark, root):
@@ -430,17 +449,17 @@ def return_rate(spark, root):
 
 def return_rate_by_category(spark, root):
     star = _star(spark, root)
-    return reports.return_rate_by_category(sales_op(star), returns_op(star))
+    return reports.return_rate_by_category(known_customer_sales(star, "category_name"), returns_op(star))
 
 
 def return_rate_by_product(spark, root):
     star = _star(spark, root)
-    return reports.return_rate_by_product(sales_op(star), returns_op(star), star.catalog)
+    return reports.return_rate_by_product(known_customer_sales(star, "product_key"), returns_op(star), star.catalog)
 
 
 def returns_vs_sales_monthly(spark, root):
     star = _star(spark, root)
-    return reports.returns_vs_sales_monthly(sales_op(star), star.returns, star.calendar)
+    return reports.returns_vs_sales_monthly(known_customer_sales(star, "year", "month"), star.returns, star.calendar)
 
 
 def monthly_returns(spark, root):
@@ -472,23 +491,29 @@ def days_to_repeat(spark, root):
 
 
 def top_subcategories(spark, root):
-    return reports.top_subcategories(_e(spark, root))
+    return reports.top_subcategories(_sold(spark, root, "subcategory_name", "category_name"))
 
 
 def top_products(spark, root):
-    return reports.top_products(_e(spark, root))
+    return reports.top_products(_sold(spark, root, "product_name"))
 
 
 def bottom_products(spark, root):
-    return reports.bottom_products(_e(spark, root))
+    return reports.bottom_products(_sold(spark, root, "product_name"))
 
 
 def top_product_per_category(spark, root):
-    return reports.top_product_per_category(_e(spark, root))
+    return reports.top_product_per_category(_sold(spark, root, "category_name", "product_name"))
 
 
 def top_products_per_year(spark, root):
-    return reports.top_products_per_year(_e(spark, root))
+    return reports.top_products_per_year(_sold(spark, root, "year", "product_name"))
+
+
+def plan_attainment(spark, root):
+    star = _star(spark, root)
+    sold = known_customer_sales(star, "order_date", "territory_key", "category_key")
+    return reports.plan_attainment(sold, star.revenue_targets, star.territories, star.categories)
 
 
 def margin_ranking(spark, root):
@@ -496,34 +521,38 @@ def margin_ranking(spark, root):
 
 
 def sales_by_date_range(spark, root, start_date="2021-01-01", end_date="2021-12-31"):
-    return reports.sales_by_date_range(_e(spark, root), start_date, end_date)
+    return reports.sales_by_date_range(
+        known_customer_sales(_star(spark, root), "order_date", "category_name", "order_number", where=F.col("order_date").between(F.lit(str(start_date)).cast("date"), F.lit(str(end_date)).cast("date"))),
+        start_date,
+        end_date,
+    )
 
 
 def price_vs_quantity(spark, root):
-    return reports.price_vs_quantity(_master(spark, root))
+    return reports.price_vs_quantity(master_lines(_star(spark, root)))
 
 
 def basket_pairs(spark, root):
-    return reports.basket_pairs(_e(spark, root))
+    return reports.basket_pairs(_sold(spark, root, "order_number", "product_name"))
 
 
 def adjusted_profit(spark, root):
     star = _star(spark, root)
-    return reports.adjusted_profit(sales_op(star), star.price_scenarios)
+    return reports.adjusted_profit(known_customer_sales(star, "category_name"), star.price_scenarios)
 
 
 def key_insights(spark, root):
     star = _star(spark, root)
-    return reports.key_insights(sales_op(star), star.sales, star.returns)
+    return reports.key_insights(known_customer_sales(star, "category_name", "country", "product_name"), star.sales, star.returns)
 
 
 def return_rate_by_territory(spark, root):
     star = _star(spark, root)
-    return reports.return_rate_by_territory(sales_op(star), returns_op(star))
+    return reports.return_rate_by_territory(known_customer_sales(star, "country", "region"), returns_op(star))
 
 
 def order_size_distribution(spark, root):
-    return reports.order_size_distribution(_e(spark, root))
+    return reports.order_size_distribution(_sold(spark, root, "order_number"))
 
 
 def cohort_repeat_revenue(spark, root):
@@ -531,60 +560,52 @@ def cohort_repeat_revenue(spark, root):
 
 
 def approx_monthly_buyers(spark, root):
-    return reports.approx_monthly_buyers(_e(spark, root))
+    return reports.approx_monthly_buyers(_sold(spark, root, "year", "month", "order_number"))
 
 
 def yoy_growth(spark, root):
-    return reports.yoy_growth(_e(spark, root))
+    return reports.yoy_growth(_sold(spark, root, "year"))
 
 
 def mom_growth(spark, root):
-    return reports.mom_growth(_e(spark, root))
+    return reports.mom_growth(_sold(spark, root, "year", "month", "month_name"))
 
 
 def cumulative_revenue(spark, root):
-    return reports.cumulative_revenue(_e(spark, root))
+    return reports.cumulative_revenue(_sold(spark, root, "year", "month", "month_name"))
 
 
 def rolling_revenue(spark, root):
-    return reports.rolling_revenue(_e(spark, root))
+    return reports.rolling_revenue(_sold(spark, root, "order_date"))
 
 
 def ytd_revenue(spark, root):
-    return reports.ytd_revenue(_e(spark, root))
+    return reports.ytd_revenue(_sold(spark, root, "year", "month"))
 
 
 def target_attainment(spark, root):
-    return reports.target_attainment(_e(spark, root))
+    return reports.target_attainment(_sold(spark, root, "year", "month"))
 
 
 def pareto(spark, root):
-    return reports.pareto(_e(spark, root))
+    return reports.pareto(_sold(spark, root, "product_name"))
 
 
 def pareto_share(spark, root):
-    return reports.pareto_share(_e(spark, root))
+    return reports.pareto_share(_sold(spark, root, "product_name"))
 
 
 def abc_classes(spark, root):
-    return reports.abc_classes(_e(spark, root))
+    return reports.abc_classes(_sold(spark, root, "product_name"))
 
 
 def abc_summary(spark, root):
-    return reports.abc_summary(_e(spark, root))
+    return reports.abc_summary(_sold(spark, root, "product_name"))
 
 
 # ---------------------------------------------------------------- streaming
 
 
-def _stream_dir(spark: SparkSession, root: str, name: str) -> str:
-    """Per-input folder for a streaming job's sink and checkpoint."""
-    import hashlib
-
-    digest = hashlib.sha1(root.rstrip("/").encode()).hexdigest()[:12]
-    return work_dir(spark, f"streaming/{name}/{digest}")
-
-
 def feed_source(root: str) -> str:
     """The stored sales feed as a file-stream source path.
 
@@ -602,8 +623,8 @@ def streaming_sales_ingest(spark: SparkSession, root: str) -> DataFrame:
     """
     from ledgerline.streaming import read_feed_stream, read_ingested, start_sales_ingest
 
-    base = _stream_dir(spark, root, "sales_ingest")
-    query = start_sales_ingest(read_feed_stream(spark, feed_source(root), 1), f"{base}/clean_sales", f"{base}/quarantine", f"{base}/checkpoint")
+    base = work_dir(spark, "streaming/sales_ingest", root)
+    query = start_sales_ingest(read_feed_stream(spark, feed_source(root)), f"{base}/clean_sales", f"{base}/quarantine", f"{base}/checkpoint")
     query.awaitTermination()
     return read_ingested(spark, f"{base}/clean_sales")
 
@@ -612,8 +633,8 @@ def streaming_monthly_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Maintain monthly revenue, units and lines while the feed streams; returns the table."""
     from ledgerline.streaming import monthly_revenue_stream, read_feed_stream, start_monthly_revenue
 
-    base = _stream_dir(spark, root, "monthly_revenue")
-    aggregated = monthly_revenue_stream(read_feed_stream(spark, feed_source(root), 1), load_raw(spark, root).catalog)
+    base = work_dir(spark, "streaming/monthly_revenue", root)
+    aggregated = monthly_revenue_stream(read_feed_stream(spark, feed_source(root)), load_raw(spark, root).catalog)
     query = start_monthly_revenue(aggregated, f"{base}/table", f"{base}/checkpoint")
     query.awaitTermination()
     return spark.read.parquet(f"{base}/table")

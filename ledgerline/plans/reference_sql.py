@@ -80,10 +80,10 @@ valid_shoppers as (
 ),
 picked_shoppers as (
   select * from valid_shoppers
-  qualify row_number() over (partition by key_value order by customer_key nulls first, prefix nulls first,
-      first_name nulls first, last_name nulls first, birth_date nulls first, marital_status nulls first,
-      gender nulls first, annual_income nulls first, total_children nulls first, education_level nulls first,
-      occupation nulls first, home_owner nulls first) = 1
+  qualify row_number() over (partition by key_value order by customer_key nulls last, prefix nulls last,
+      first_name nulls last, last_name nulls last, birth_date nulls last, marital_status nulls last,
+      gender nulls last, annual_income nulls last, total_children nulls last, education_level nulls last,
+      occupation nulls last, home_owner nulls last) = 1
 ),
 customer_rows as (
   select key_value as customer_key, prefix,
@@ -332,14 +332,14 @@ def _orphans(name: str, child: str, ccol: str, parent: str, pcol: str) -> str:
 FOREIGN_KEY_AUDIT_SQL = BASE + " union all ".join(
     _orphans(*c)
     for c in [
-        ("sales.customer_key -> clean_customers", "clean_sales", "customer_key", "clean_customers", "customer_key"),
-        ("sales.product_key -> catalog", "clean_sales", "product_key", "catalog", "product_key"),
-        ("sales.territory_key -> sales_areas", "clean_sales", "territory_key", "sales_areas", "territory_key"),
-        ("sales.order_date -> calendar_days", "clean_sales", "order_date", "calendar_days", "cal_date"),
-        ("returns.product_key -> catalog", "clean_returns", "product_key", "catalog", "product_key"),
-        ("returns.territory_key -> sales_areas", "clean_returns", "territory_key", "sales_areas", "territory_key"),
-        ("catalog.subcategory_key -> product_subcats", "catalog", "subcategory_key", "product_subcats", "subcategory_key"),
-        ("product_subcats.category_key -> product_cats", "product_subcats", "category_key", "product_cats", "category_key"),
+        ("sales.customer_key to clean_customers", "clean_sales", "customer_key", "clean_customers", "customer_key"),
+        ("sales.product_key to catalog", "clean_sales", "product_key", "catalog", "product_key"),
+        ("sales.territory_key to sales_areas", "clean_sales", "territory_key", "sales_areas", "territory_key"),
+        ("sales.order_date to calendar_days", "clean_sales", "order_date", "calendar_days", "cal_date"),
+        ("returns.product_key to catalog", "clean_returns", "product_key", "catalog", "product_key"),
+        ("returns.territory_key to sales_areas", "clean_returns", "territory_key", "sales_areas", "territory_key"),
+        ("catalog.subcategory_key to product_subcats", "catalog", "subcategory_key", "product_subcats", "subcategory_key"),
+        ("product_subcats.category_key to product_cats", "product_subcats", "category_key", "product_cats", "category_key"),
     ]
 )
 

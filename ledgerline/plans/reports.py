@@ -39,6 +39,11 @@ def customers(alias: str = "customer_count") -> Column:
     return F.count_distinct("customer_key").alias(alias)
 
 
+def lines_of(e: DataFrame) -> Column:
+    """Number of order lines: counted, or summed where ``e`` is rolled up already."""
+    return F.sum("lines") if "lines" in e.columns else F.count(F.lit(1))
+
+
 def _one_row(spark, **columns: Column) -> DataFrame:
     """A one-row frame of scalar expressions (typically scalar subqueries)."""
     return spark.range(1).select(*[c.alias(name) for name, c in columns.items()])
@@ -206,6 +211,27 @@ def target_attainment(e: DataFrame, uplift: float = 0.10) -> DataFrame:
     )
 
 
+def plan_attainment(e: DataFrame, targets: DataFrame, territories: DataFrame, categories: DataFrame) -> DataFrame:
+    """Revenue against the caller's targets per month, territory and category.
+
+    Every combination with a plan row or a sale appears.  Plan rows of one combination add up;
+    without any planned amount the target, gap and attainment are NULL.
+    """
+    keys = ["month", "territory_key", "category_key"]
+    sold = e.groupBy(F.date_format("order_date", "yyyy-MM").alias("month"), "territory_key", "category_key").agg(F.sum("revenue").alias("_rev"))
+    planned = targets.groupBy(F.date_format("target_month", "yyyy-MM").alias("month"), "territory_key", "category_key").agg(F.sum("target_revenue").alias("target_revenue"))
+    actual = F.coalesce(F.col("_rev").cast("double"), F.lit(0.0))
+    return (
+        sold.join(planned, keys, "full")
+        .join(territories.select("territory_key", F.col("area_name").alias("region")), "territory_key", "left")
+        .join(categories.select("category_key", "category_name"), "category_key", "left")
+        .select(
+            *keys, "region", "category_name", actual.alias("actual_revenue"), "target_revenue",
+            (actual - F.col("target_revenue")).alias("gap"), F.try_divide(actual * 100, F.col("target_revenue")).alias("attained_pct"),
+        )
+    )
+
+
 def sales_by_date_range(e: DataFrame, start_date: dt.date | str = "2021-01-01", end_date: dt.date | str = "2021-12-31") -> DataFrame:
     """Category revenue, profit and orders with ``start_date <= order_date <= end_date``."""
     start, end = F.lit(str(start_date)).cast("date"), F.lit(str(end_date)).cast("date")
@@ -231,14 +257,14 @@ def category_performance(e: DataFrame) -> DataFrame:
 def adjusted_profit(e: DataFrame, scenarios: DataFrame) -> DataFrame:
     """Revenue and profit per category under each list-price change, units and cost fixed.
 
-    Lines are first reduced to one row per category; only that small table meets the
-    scenarios, in a broadcast join on a constant key (the scenario table is a short list).
+    Lines are first reduced to one row per category; each of the few categories then meets
+    every scenario.
     """
-    per_cat = e.groupBy("category_name").agg(F.sum("revenue").alias("_rev"), F.sum("cogs").alias("_cogs")).withColumn("_k", F.lit(1))
-    sc = scenarios.select("scenario", "price_change", F.lit(1).alias("_k"))
+    per_cat = e.groupBy("category_name").agg(F.sum("revenue").alias("_rev"), F.sum("cogs").alias("_cogs"))
+    sc = scenarios.select("scenario", "price_change")
     adjusted_revenue = F.col("_rev").cast("double") * (1 + F.col("price_change"))
     return (
-        per_cat.join(F.broadcast(sc), "_k")
+        per_cat.crossJoin(sc)
         .select(
             "scenario", "price_change", "category_name",
             adjusted_revenue.alias("adjusted_revenue"),
@@ -377,10 +403,9 @@ def ordered_band_totals(master: DataFrame) -> DataFrame:
     labels = [("income", i + 1, label) for i, label in enumerate(INCOME_BAND_LABELS)] + [("age", i + 1, label) for i, label in enumerate(AGE_BAND_LABELS)]
     spark = master.sparkSession
     label_df = spark.createDataFrame(labels, "band_kind string, position int, label string")
-    lines = master.where(F.col("revenue").isNotNull())
-    income = lines.where(F.col("income_band").isNotNull()).groupBy(F.lit("income").alias("band_kind"), F.col("income_band").alias("label")).agg(F.sum("revenue").alias("_rev"))
-    age = lines.where(F.col("age_band").isNotNull()).groupBy(F.lit("age").alias("band_kind"), F.col("age_band").alias("label")).agg(F.sum("revenue").alias("_rev"))
-    totals = income.unionByName(age)
+    both = master.where(F.col("revenue").isNotNull()).groupBy("income_band", "age_band").agg(F.sum("revenue").alias("_rev"))
+    bands = F.array(*[F.struct(F.lit(kind).alias("band_kind"), F.col(c).alias("label")) for kind, c in (("income", "income_band"), ("age", "age_band"))])
+    totals = both.select("_rev", F.inline(bands)).where(F.col("label").isNotNull()).groupBy("band_kind", "label").agg(F.sum("_rev").alias("_rev"))
     return (
         label_df.join(totals, ["band_kind", "label"], "left")
         .select("band_kind", "position", "label", F.col("_rev").cast("double").alias("total_revenue"))
@@ -670,7 +695,7 @@ def order_size_distribution(e: DataFrame) -> DataFrame:
     that copy, so the sales are evaluated once and no task holds the whole table.
     """
     per_order = e.groupBy("order_number").agg(
-        F.count(F.lit(1)).alias("_lines"), F.sum("quantity").alias("_units"), F.sum("revenue").alias("_rev")
+        lines_of(e).alias("_lines"), F.sum("quantity").alias("_units"), F.sum("revenue").alias("_rev")
     )
     sizes = per_order.groupBy(
         F.col("_lines").cast("int").alias("lines_per_order"), F.col("_units").cast("bigint").alias("units_per_order")
@@ -729,7 +754,7 @@ def basket_pairs(e: DataFrame, min_count: int = 2) -> DataFrame:
     (distinct names)^2 pairs however many lines it has; a name on two lines counts twice
     per partner.  The pair counts are combined map-side right after the self-join.
     """
-    per = e.groupBy("order_number", "product_name").agg(F.count(F.lit(1)).alias("_n"))
+    per = e.groupBy("order_number", "product_name").agg(lines_of(e).alias("_n"))
     a = per.select("order_number", F.col("product_name").alias("product_a"), F.col("_n").alias("_na"))
     b = per.select("order_number", F.col("product_name").alias("product_b"), F.col("_n").alias("_nb"))
     pairs = a.join(b, "order_number").where(F.col("product_a") < F.col("product_b"))

@@ -21,7 +21,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.functions import money
@@ -32,6 +32,7 @@ from ledgerline.plans.cleaning import (
     clean_returns,
     clean_sales,
     product_columns,
+    repeated_customers,
 )
 from ledgerline.sources.tables import RawTables
 
@@ -76,6 +77,8 @@ class Star:
     returns: DataFrame
     return_rejects: DataFrame
     price_scenarios: DataFrame | None = None
+    revenue_targets: DataFrame | None = None
+    customer_repeats: DataFrame | None = None
 
     @property
     def products(self) -> DataFrame:
@@ -93,6 +96,7 @@ def star_from_raw(raw: RawTables) -> Star:
         sales_quarantine=quarantine,
         customers=customers,
         customer_rejects=customer_rejects,
+        customer_repeats=repeated_customers(raw.shoppers),
         catalog=raw.catalog,
         subcategories=raw.product_subcats,
         categories=raw.product_cats,
@@ -101,6 +105,7 @@ def star_from_raw(raw: RawTables) -> Star:
         returns=returns,
         return_rejects=return_rejects,
         price_scenarios=raw.price_scenarios,
+        revenue_targets=raw.revenue_targets,
     )
 
 
@@ -164,36 +169,60 @@ def customer_sales(star: Star, grain: tuple[str, ...] = ("customer_key",)) -> Da
     per customer (or per customer and order) and a customer holding a large share of the
     lines costs one partial row per task instead of one hot join partition.
     """
-    rolled = _lines_with_lookups(star).groupBy(*grain).agg(
-        F.sum("quantity").alias("quantity"), F.sum("revenue").alias("revenue"),
+    return _rolled(_lines_with_lookups(star), grain).join(_customer_attributes(star), "customer_key")
+
+
+def _rolled(lines: DataFrame, grain: tuple[str, ...]) -> DataFrame:
+    return lines.groupBy(*grain).agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("quantity"), F.sum("revenue").alias("revenue"),
         F.sum("cogs").alias("cogs"), F.sum("profit").alias("profit"),
     )
-    return rolled.join(_customer_attributes(star), "customer_key")
 
 
-def master_table(star: Star) -> DataFrame:
-    """Every cleaned sale, left-joined to product, customer and territory, with measures.
+def known_customer_sales(star: Star, *keys: str, where: Column | None = None) -> DataFrame:
+    """E rolled up to ``keys``, for reports that use no customer attribute.
 
-    Besides the published columns it carries ``occupation`` and ``product_margin`` for the
-    analyses that need them.
+    E holds only lines of customers in the dimension, so lines are summed per customer and
+    ``keys`` in every task before the customer key is checked.  ``where`` picks lines first.
     """
+    lines = _lines_with_lookups(star)
+    lines = lines if where is None else lines.where(where)
+    return _rolled(lines, ("customer_key", *keys)).join(star.customers.select("customer_key"), "customer_key", "left_semi")
+
+
+def master_lines(star: Star) -> DataFrame:
+    """The master table without customer attributes: no customer is joined."""
     catalog = product_columns(star.catalog).select(
         "product_key", "subcategory_key", "product_name", "product_price", "product_cost", "product_margin",
     )
-    customers = star.customers.select(
-        "customer_key", "full_name", "gender", "annual_income", "age", "age_band", "income_band", "occupation",
-    )
     return (
         star.sales.join(catalog, "product_key", "left")
         .join(star.subcategories.select("subcategory_key", "category_key"), "subcategory_key", "left")
         .join(star.categories.select("category_key", "category_name"), "category_key", "left")
         .join(_territory(star), "territory_key", "left")
-        .join(customers, "customer_key", "left")
         .transform(line_measures)
-        .select(*MASTER_COLUMNS, "occupation", "product_margin")
     )
 
 
+def master_by_customer(star: Star) -> DataFrame:
+    """Revenue of all cleaned sales, summed per customer before the customer is joined."""
+    lines = master_lines(star).where(F.col("revenue").isNotNull())
+    rolled = lines.groupBy("customer_key").agg(F.sum("revenue").alias("revenue"))
+    return rolled.join(star.customers.select("customer_key", "occupation", "income_band", "age_band"), "customer_key", "left")
+
+
+def master_table(star: Star) -> DataFrame:
+    """Every cleaned sale, left-joined to product, customer and territory, with measures.
+
+    Besides the published columns it carries ``occupation`` and ``product_margin`` for the
+    analyses that need them.
+    """
+    customers = star.customers.select(
+        "customer_key", "full_name", "gender", "annual_income", "age", "age_band", "income_band", "occupation",
+    )
+    return master_lines(star).join(customers, "customer_key", "left").select(*MASTER_COLUMNS, "occupation", "product_margin")
+
+
 def returns_enriched(star: Star) -> DataFrame:
     """R: cleaned returns that find product, subcategory, category and territory."""
     catalog = star.catalog.select("product_key", "subcategory_key", "product_name", "product_price")

@@ -7,6 +7,8 @@ skew-join splitting all come from it.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_CONF = {
@@ -63,6 +65,12 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def work_dir(spark: SparkSession, name: str) -> str:
-    """A folder for a job's own output under the session's checkpoint folder."""
-    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/ledgerline/{name}"
+def work_dir(spark: SparkSession, name: str, root: str) -> str:
+    """The lasting folder for what the job ``name`` writes from the tables under ``root``.
+
+    It lies in the folder that the setting ``spark.ledgerline.output.dir`` names, else with the
+    session's own tables in ``spark.sql.warehouse.dir``.  Every session finds the same folder, so a
+    rerun replaces earlier output and a stream resumes; two inputs never share one.
+    """
+    base = spark.conf.get("spark.ledgerline.output.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
+    return f"{base.rstrip('/')}/ledgerline/{name}/{hashlib.sha1(root.rstrip('/').encode()).hexdigest()[:12]}"

@@ -1,4 +1,4 @@
-"""Raw exports as stored: fixed schemas and a lazy bundle of the nine tables.
+"""Raw exports as stored: fixed schemas and a lazy bundle of the ten tables.
 
 Every raw table is read with an explicit schema, so a drifting export fails loudly instead
 of silently changing types, and dirty text columns (keys and dates) stay text until the
@@ -10,7 +10,6 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DateType,
     DoubleType,
@@ -88,6 +87,13 @@ RAW_SCHEMAS: dict[str, StructType] = {
         ("scenario", StringType()),
         ("price_change", DoubleType()),
     ),
+    "revenue_targets": _schema(
+        ("target_id", LongType()),
+        ("target_month", DateType()),
+        ("territory_key", LongType()),
+        ("category_key", LongType()),
+        ("target_revenue", DoubleType()),
+    ),
 }
 
 RAW_TABLE_NAMES = list(RAW_SCHEMAS)
@@ -97,34 +103,9 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-# Raw tables whose cleaning does real per-row work (text parsing, name cleaning), with
-# columns whose hash spreads their rows evenly.
-PER_ROW_WORK = {
-    "order_lines": ["order_number", "line_item", "product_key"],
-    "shoppers": ["customer_key", "last_name"],
-    "product_returns": ["return_date", "product_key", "territory_key"],
-}
-
-
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one raw table from ``root`` with its fixed schema."""
-    df = spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(root, name))
-    return spread(df, PER_ROW_WORK[name]) if name in PER_ROW_WORK else df
-
-
-def spread(df: DataFrame, by: list[str], min_partitions: int | None = None) -> DataFrame:
-    """Spread a table that arrives in fewer splits than the session has cores.
-
-    A Parquet row group cannot be split, so a table stored as one or two large row groups
-    would be cleaned by one or two tasks.  Only then are its rows hashed on ``by`` over
-    the cores (deterministic on retry, and the scan still reads only the columns a query
-    needs plus ``by``); a table already read in enough splits, the normal case on a
-    cluster, is returned unchanged with no shuffle added.
-    """
-    wanted = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= wanted:
-        return df
-    return df.repartition(wanted, *[F.col(c) for c in by])
+    return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(root, name))
 
 
 @dataclass

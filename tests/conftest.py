@@ -26,7 +26,7 @@ def spark():
     session = build_session(
         "ledgerline-tests",
         master="local[*]",
-        conf={"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"},
+        conf={"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g", "spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="run-", dir="/tmp")},
     )
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
