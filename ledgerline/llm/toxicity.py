@@ -52,7 +52,7 @@ def fit_positive_unlabelled(positive: np.ndarray, unlabelled: np.ndarray, prior:
     return w
 
 
-def telling_words(positive: list[np.ndarray], unlabelled: list[np.ndarray], least: int = 3, times: float = 3.0, deviations: float = 4.0, most: int = 200) -> np.ndarray:
+def telling_words(positive: list[np.ndarray], unlabelled: list[np.ndarray], least: int = 3, times: float = 5.0, deviations: float = 4.0, most: int = 200) -> np.ndarray:
     """Sorted hashes of the words that are in many more toxic examples than unlabelled texts lead to expect.
 
     The model has at most ``most`` inputs, those that stand out by the most deviations.
