@@ -40,15 +40,16 @@ def text_key(text: Column) -> Column:
     return F.xxhash64(F.coalesce(text, F.lit("")))
 
 
-def saved(df: DataFrame) -> DataFrame:
+def saved(df: DataFrame, *parts: str) -> DataFrame:
     """``df`` written once to the cluster's shared checkpoint folder and read back.
 
+    The table is partitioned by the columns ``parts``, if any.
     Cuts lineage: what follows survives the loss of the executors that computed ``df``, and
     reads the same rows however often it is evaluated.
     """
     spark = df.sparkSession
     path = f"{ensure_checkpoint_dir(spark).rstrip('/')}/table-{uuid.uuid4().hex}"
-    df.write.option("compression", "zstd").parquet(path)
+    df.write.option("compression", "zstd").partitionBy(*parts).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -6,124 +6,191 @@ discounts freed, divided by the probability of all words not seen there, so each
 probabilities sum to one.  Single words are discounted alike, and what that frees is the
 probability of one unknown word.
 
-Counts and probabilities are tables partitioned by order.  A token is looked up in the longer
-order first and in the shorter one where that has no entry.
+Texts are dealt into blocks of bounded size.  A block asks for the counts of its distinct words
+and word pairs, each a 64-bit hash, and gets them back in the order in which it asked.  So a
+frequent pair costs one entry for each block, however often it occurs.  The counts are stored
+in a table partitioned by the length of the gram.  With them, each token is looked up in the
+longer order first and in the shorter one where that has no entry.  Backoff weights are added
+last, since only texts that the model did not learn from need them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.common import fold, read, saved, text_key
+from ledgerline.llm.common import fold, read, saved
 from ledgerline.llm.wordhash import word_hashes
 
 FOLDS, HELD_OUT = 7, 2
-END = 1
+END = np.uint64(1)
 TRUSTED_ABOVE = 5
 LEFT_BY_TRUSTED = 1e-3
+BLOCK_CHARACTERS = 8 << 20
 
 
-def document_grams(docs: DataFrame) -> DataFrame:
-    """Distinct (history, word) pairs of each document with their number.
+class Order(NamedTuple):
+    """Discounted counts of grams of one length: ``kept[r]`` is what a count of r keeps."""
+
+    kept: np.ndarray
+    total: int
+    distinct: int
+
+    def discounted(self, counts: np.ndarray) -> np.ndarray:
+        return np.where(counts <= TRUSTED_ABOVE, self.kept[np.minimum(counts, TRUSTED_ABOVE)], counts * (1 - LEFT_BY_TRUSTED))
 
-    Words are hashes; an end token closes each text and is the first word's history.  NULL and
-    empty texts have the end token alone.
-    """
 
-    def grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part, found, sizes = batch.slice(at, 256), [], []
-                for text in part["text"]:
-                    words = np.concatenate([[END], word_hashes((text.as_py() or "").encode()).view(np.int64), [END]]).astype(np.int64)
-                    pairs, count = np.unique(np.stack([words[:-1], words[1:]], axis=1), axis=0, return_counts=True)
-                    found.append((pairs, count))
-                    sizes.append(len(count))
-                row = pa.array(np.repeat(np.arange(len(sizes)), sizes))
-                pairs, count = np.concatenate([p for p, _ in found]), np.concatenate([n for _, n in found])
-                columns = [part["doc_id"].take(row), part["text_key"].take(row), part["held_out"].take(row)]
-                yield pa.RecordBatch.from_arrays(
-                    [*columns, pa.array(pairs[:, 0]), pa.array(pairs[:, 1]), pa.array(count.astype(np.int64))],
-                    ["doc_id", "text_key", "held_out", "history", "word", "n"],
-                )
-
-    rows = docs.select("doc_id", text_key(F.col("text")).alias("text_key"), (fold(F.col("doc_id"), FOLDS) == HELD_OUT).alias("held_out"), "text")
-    return rows.mapInArrow(grams, f"doc_id {dict(docs.dtypes)['doc_id']}, text_key long, held_out boolean, history long, word long, n long")
-
-
-def discounts(counts: DataFrame) -> list[float]:
-    """Good-Turing factor for counts of 1 to ``TRUSTED_ABOVE``, after Katz's formula.
+def discounted_order(spectrum: list[int]) -> Order:
+    """Good-Turing discounts, after Katz's formula, from the number of grams seen once, twice and so on.
 
+    The last two entries of ``spectrum`` are the sum of all counts and the number of grams.
     Where a small table gives no factor between 0 and 1, the count less a half stands for it.
     """
-    rows = counts.where(F.col("n") <= TRUSTED_ABOVE + 1).groupBy("n").count().collect()
-    found = {r["n"]: r["count"] for r in rows}
-    beyond = (TRUSTED_ABOVE + 1) * found.get(TRUSTED_ABOVE + 1, 0) / found[1] if found.get(1) else 1.0
-    out = []
+    *found, total, distinct = [0, *spectrum]
+    beyond = (TRUSTED_ABOVE + 1) * found[TRUSTED_ABOVE + 1] / found[1] if found[1] else 1.0
+    kept = [0.0]
     for r in range(1, TRUSTED_ABOVE + 1):
-        turing = (r + 1) * found.get(r + 1, 0) / (r * found[r]) if found.get(r) else 0.0
+        turing = (r + 1) * found[r + 1] / (r * found[r]) if found[r] else 0.0
         factor = (turing - beyond) / (1 - beyond) if beyond < 1 else 0.0
-        out.append(factor if 0 < factor < 1 else (r - 0.5) / r)
-    return out
+        kept.append(r * factor if 0 < factor < 1 else r - 0.5)
+    return Order(np.array(kept), total, distinct)
+
+
+def unknown_share(words: Order, spectrum: list[int]) -> float:
+    """What the discounts of single words free: the probability of an unknown word."""
+    freed = sum((r - words.kept[r]) * spectrum[r - 1] for r in range(1, TRUSTED_ABOVE + 1))
+    trusted = words.total - sum(r * spectrum[r - 1] for r in range(1, TRUSTED_ABOVE + 1))
+    return (freed + trusted * LEFT_BY_TRUSTED) / words.total if words.total else 1.0
 
 
-def _discounted(n: Column, factors: list[float]) -> Column:
-    known = F.element_at(F.array(*map(F.lit, factors)), F.least(n, F.lit(TRUSTED_ABOVE)).cast("int"))
-    return n * F.when(n <= TRUSTED_ABOVE, known).otherwise(F.lit(1 - LEFT_BY_TRUSTED))
+class Tokens:
+    """Words of some texts in order, an end token after each text and before the first."""
 
+    def __init__(self, texts: pa.ChunkedArray):
+        parts = [np.append(word_hashes((t.as_py() or "").encode()), END) for t in texts]
+        self.sizes = np.array([len(p) for p in parts])
+        self.text = np.repeat(np.arange(len(parts)), self.sizes)
+        words = np.concatenate(parts)
+        self.words, self.word = np.unique(words, return_inverse=True)
+        self.history = np.roll(self.word, 1)
+        pairs = np.roll(words, 1) * np.uint64(0x9E3779B97F4A7C15) + words
+        pairs = (pairs ^ (pairs >> np.uint64(31))) * np.uint64(0xD6E8FEB86659FD93)
+        self.pairs, self.pair = np.unique(pairs ^ (pairs >> np.uint64(32)), return_inverse=True)
 
-def train(grams: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame, dict[str, float]]:
-    """Model tables from (history, word, n): pairs, words, backoff weights, and totals.
 
-    Probabilities are natural logarithms.  Totals are N, V and the unknown word's probability;
-    without any text that is 1.
+def in_blocks(docs: DataFrame) -> tuple[DataFrame, int]:
+    """``docs`` with the block of each text and whether it is held out, and the number of blocks."""
+    size = docs.agg(F.sum(F.length("text"))).first()[0] or 0
+    blocks = size // BLOCK_CHARACTERS + 1
+    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).alias("block")
+    return docs.select(block, "doc_id", (fold(F.col("doc_id"), FOLDS) == HELD_OUT).alias("held_out"), "text"), blocks
+
+
+def gram_counts(texts: DataFrame, blocks: int) -> DataFrame:
+    """Counts in the learnt texts of each block's words (length 1) and word pairs (length 2).
+
+    ``counts`` holds 64-bit integers in the order of the grams' hashes, in as many parts as
+    there are blocks.  One further row for each part, without a block, has its ``spectrum``:
+    the grams seen once, twice and so on, the sum of counts and the number of grams.
     """
-    pairs = saved(grams.groupBy("history", "word").agg(F.sum("n").alias("n")))
-    words = saved(pairs.groupBy("word").agg(F.sum("n").alias("n")))
-    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    words = saved(words.withColumn("p", _discounted(F.col("n"), discounts(words)) / F.lit(float(max(total, 1)))))
-    unknown = 1 - (words.agg(F.sum("p")).first()[0] or 0.0)
-    histories = pairs.groupBy("history").agg(F.sum("n").alias("total"))
-    share = _discounted(F.col("n"), discounts(pairs))
-    seen = pairs.join(words.select("word", F.col("p").alias("single")), "word")
-    sums = seen.groupBy("history").agg(F.sum(share).alias("kept"), F.sum("single").alias("singles"))
-    backoff = saved(
-        histories.join(sums, "history").select("history", "total", F.log((1 - F.col("kept") / F.col("total")) / (1 - F.col("singles"))).alias("backoff"))
-    )
-    pairs = pairs.select("history", "word", F.log(share).alias("weight"))
-    return pairs, words, backoff, {"N": total, "V": distinct, "unknown": unknown}
+    limits = np.array([i * (1 << 64) // blocks for i in range(1, blocks)], np.uint64)
+
+    def asked(table: pa.Table) -> pa.Table:
+        tokens = Tokens(table["text"])
+        learnt = ~table["held_out"].to_numpy()[tokens.text]
+        rows = []
+        for length, grams, at in ((1, tokens.words, tokens.word), (2, tokens.pairs, tokens.pair)):
+            n = np.bincount(at[learnt], minlength=len(grams)).astype(np.int32)
+            ends = np.searchsorted(grams, limits)
+            for part, (few, times) in enumerate(zip(np.split(grams, ends), np.split(n, ends))):
+                if len(few):
+                    rows.append({"block": table["block"][0].as_py(), "length": length, "part": part, "grams": few.tobytes(), "n": times.tobytes()})
+        return pa.Table.from_pylist(rows, pa.schema([("block", pa.int64()), ("length", pa.int32()), ("part", pa.int32()), ("grams", pa.binary()), ("n", pa.binary())]))
+
+    def answered(table: pa.Table) -> pa.Table:
+        asked_for = table["grams"].to_pylist()
+        grams, at = np.unique(np.frombuffer(b"".join(asked_for), np.uint64), return_inverse=True)
+        counts = np.bincount(at, np.frombuffer(b"".join(table["n"].to_pylist()), np.int32), len(grams)).astype(np.int64)
+        ends = np.cumsum([len(g) // 8 for g in asked_for])[:-1]
+        seen = counts[counts > 0]
+        spectrum = [*np.bincount(np.minimum(seen, TRUSTED_ABOVE + 2), minlength=TRUSTED_ABOVE + 3)[1:-1].tolist(), int(seen.sum()), len(seen)]
+        length, part = table["length"][0].as_py(), table["part"][0].as_py()
+        rows = [{"block": b, "counts": c.tobytes()} for b, c in zip(table["block"].to_pylist(), np.split(counts[at], ends))]
+        rows = [row | {"length": length, "part": part} for row in [*rows, {"spectrum": spectrum}]]
+        return pa.Table.from_pylist(
+            rows, pa.schema([("block", pa.int64()), ("part", pa.int32()), ("counts", pa.binary()), ("spectrum", pa.list_(pa.int64())), ("length", pa.int32())])
+        )
+
+    wanted = texts.groupBy("block").applyInArrow(asked, "block long, length int, part int, grams binary, n binary")
+    return wanted.groupBy("length", "part").applyInArrow(answered, "block long, part int, counts binary, spectrum array<long>, length int")
 
 
 def score(docs: DataFrame) -> DataFrame:
     """Log10 probability of each text of ``docs`` (doc_id, text), learnt from the other folds.
 
-    Returns doc_id, held_out, n_tokens, n_known, train_tokens, base_score and score;
-    ``base_score`` is that of single words with one added to each count.
+    Returns doc_id, held_out, n_tokens, n_known, train_tokens, base_score and score, one row for
+    each input row; ``base_score`` is that of single words with one added to each count.  NULL
+    and empty texts have the end token alone.
     """
-    grams = document_grams(docs)
-    pairs, words, backoff, totals = train(grams.where("not held_out"))
-    found = grams.join(pairs, ["history", "word"], "left").join(words.withColumnRenamed("n", "seen"), "word", "left").join(backoff, "history", "left")
-    single = F.coalesce(F.log("p"), F.lit(float(np.log(totals["unknown"]))))
-    token = F.coalesce(F.col("weight") - F.log("total"), F.coalesce("backoff", F.lit(0.0)) + single)
-    base = F.log10((F.coalesce("seen", F.lit(0)) + 1) / F.lit(float(totals["N"] + totals["V"] + 1)))
-    copies = F.sum(F.when(F.col("word") == END, F.col("n")))
-    sums = found.groupBy("doc_id", "text_key", "held_out").agg(
-        copies.alias("copies"),
-        F.sum("n").alias("tokens"),
-        F.sum(F.when(F.col("seen") > 0, F.col("n")).otherwise(0)).alias("known"),
-        F.sum(F.col("n") * base).alias("base"),
-        F.sum(F.col("n") * token / F.lit(float(np.log(10)))).alias("full"),
+    texts, blocks = in_blocks(docs)
+    counts = saved(gram_counts(texts, blocks), "length")
+    sums = counts.where("block is null").select("length", F.posexplode("spectrum").alias("at", "n")).groupBy("length", "at").agg(F.sum("n").alias("n"))
+    spectra = {1: [0] * (TRUSTED_ABOVE + 3), 2: [0] * (TRUSTED_ABOVE + 3)}
+    for r in sums.collect():
+        spectra[r["length"]][r["at"]] = r["n"]
+    words, pairs = discounted_order(spectra[1]), discounted_order(spectra[2])
+    unknown = unknown_share(words, spectra[1])
+
+    def scored(table: pa.Table, answers: pa.Table) -> pa.Table:
+        tokens = Tokens(table["text"])
+        answers = answers.sort_by([("length", "ascending"), ("part", "ascending")])
+        found = np.frombuffer(b"".join(answers["counts"].to_pylist()), np.int64)
+        alone, together = found[: len(tokens.words)], found[len(tokens.words) :][tokens.pair]
+        before = alone[tokens.history]
+        single = np.where(alone > 0, words.discounted(alone) / max(words.total, 1), unknown)
+        share = pairs.discounted(together)
+        each = np.log(np.where(together > 0, share / np.maximum(before, 1), single[tokens.word]))
+        base = np.log10((alone + 1) / (words.total + words.distinct + 1))
+
+        per_text = lambda values: np.add.reduceat(values, np.cumsum(tokens.sizes) - tokens.sizes)
+        row = (table["block"][0].as_py() << 32) + np.arange(len(table))
+        scores = pa.table(
+            {
+                "row": row, "doc_id": table["doc_id"], "held_out": table["held_out"], "n": tokens.sizes, "known": per_text((alone > 0)[tokens.word].astype(np.int64)),
+                "base": per_text(base[tokens.word]), "full": per_text(each), "kind": ["text"] * len(table),
+            }
+        )
+
+        missing = (together == 0) & (before > 0)
+        owed, n = np.unique(tokens.text[missing] * len(tokens.words) + tokens.history[missing], return_counts=True)
+        history = tokens.words[owed % len(tokens.words)].view(np.int64)
+        owed = pa.table({"row": row[owed // len(tokens.words)], "history": history, "n": n, "kind": ["backed off"] * len(n)})
+
+        learnt = ~table["held_out"].to_numpy()[tokens.text]
+        at, times = tokens.history[learnt], together[learnt]
+        freed = np.bincount(at, (1 - share[learnt] / times) / before[learnt], len(alone)).astype(float)
+        followed = np.bincount(at, single[tokens.word[learnt]] / times, len(alone)).astype(float)
+        known = np.flatnonzero(freed)
+        weights = pa.table(
+            {"history": tokens.words[known].view(np.int64), "base": freed[known], "full": followed[known], "kind": ["history"] * len(known)}
+        )
+        return pa.concat_tables([scores, owed, weights], promote_options="default")
+
+    kind = dict(docs.dtypes)["doc_id"]
+    columns = f"row long, doc_id {kind}, held_out boolean, n long, known long, base double, full double, kind string, history long"
+    parts = saved(texts.groupBy("block").cogroup(counts.where("block is not null").groupBy("block")).applyInArrow(scored, columns), "kind")
+
+    weights = parts.where("kind = 'history'").groupBy("history").agg(F.log(F.sum("base") / (1 - F.sum("full"))).alias("weight"))
+    owed = parts.where("kind = 'backed off'").select("row", "history", "n").join(weights, "history")
+    owed = owed.groupBy("row").agg(F.sum(F.col("n") * F.col("weight")).alias("owed"))
+    return parts.where("kind = 'text'").join(owed, "row", "left").select(
+        "doc_id", "held_out", F.col("n").alias("n_tokens"), F.col("known").alias("n_known"), F.lit(words.total).cast("long").alias("train_tokens"),
+        F.col("base").alias("base_score"), ((F.col("full") + F.coalesce("owed", F.lit(0.0))) / F.lit(float(np.log(10)))).alias("score"),
     )
-    each = lambda c: F.col(c) / F.col("copies")
-    return sums.withColumn("row", F.explode(F.sequence(F.lit(1), "copies"))).select(
-        "doc_id", "held_out", each("tokens").cast("long").alias("n_tokens"), each("known").cast("long").alias("n_known"),
-        F.lit(totals["N"]).cast("long").alias("train_tokens"), each("base").alias("base_score"), each("full").alias("score"),
-    )
 
 
 def score_all_documents(spark: SparkSession, root: str) -> DataFrame:

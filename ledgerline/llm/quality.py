@@ -22,7 +22,7 @@ FOLDS, HELD_OUT = 4, 2
 STATISTICS = [
     "log of length", "upper case among letters", "digits", "white space", "symbols", "exclamation marks", "full stops and commas",
     "line breaks", "bytes beyond ASCII", "vertical bars", "word length", "distinct words", "most frequent word", "words repeated at once",
-]
+]
 
 
 def _are(characters: str) -> np.ndarray:

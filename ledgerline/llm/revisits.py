@@ -19,7 +19,7 @@ from ledgerline.llm.common import saved
 KEPT_HEADERS = [
     "connection", "content-encoding", "content-length", "content-range", "content-type", "keep-alive", "proxy-authenticate",
     "proxy-authorization", "proxy-connection", "te", "trailer", "transfer-encoding", "upgrade",
-]
+]
 
 
 def canonical_url(url: Column) -> Column:

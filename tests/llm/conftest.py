@@ -15,7 +15,7 @@ def odd_texts() -> list[str | None]:
         None, "", " \n\t ", "one", "one two", "one  two", " one two", "One Two", "one two three four five six seven", "one two three four five six seven",
         "one two three four five six eight", long, long, long + " end", long.replace("word5 ", "word6 ", 1), "Ärger über Öl fern\nÄrger über Öl fern",
         "a line that is long enough\nshort\nA line that is long enough \nanother line of its own", "a line that is long enough\nanother line of its own\n", "x" * 50_000, "你好 世界 😀",
-    ]
+    ]
 
 
 @pytest.fixture(scope="session")
