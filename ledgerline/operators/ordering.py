@@ -82,6 +82,16 @@ def global_positions(
     return out.drop("_row_id", "_part", "_index", "_n_before", "_s_before")
 
 
+def with_row_ids(df: DataFrame, key: Sequence[str], id_col: str) -> DataFrame:
+    """Add a text id: the values of ``key`` and the row's place among rows that share them.
+
+    Rows are compared within a key only, over all their columns, so equal inputs get equal ids.
+    """
+    place = F.row_number().over(Window.partitionBy(*key).orderBy(*[F.col(c).asc_nulls_first() for c in df.columns]))
+    parts = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in key]
+    return df.withColumn(id_col, F.concat_ws("-", *parts, place))
+
+
 def tile_of(position: Column, total: Column, k: int) -> Column:
     """``NTILE(k)`` from a 1-based position among ``total`` rows.
 

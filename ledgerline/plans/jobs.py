@@ -28,6 +28,8 @@ from ledgerline.operators import (
     pearson,
     table_profile as profile_op,
 )
+from ledgerline.operators.ordering import with_row_ids
+from ledgerline.operators.quality import changed_rows
 from ledgerline.plans import reports
 from ledgerline.plans.cleaning import (
     CUSTOMER_FILL_VALUES,
@@ -52,7 +54,7 @@ from ledgerline.plans.star import returns_enriched as returns_op
 from ledgerline.plans.star import sales_enriched as sales_op
 from ledgerline.session import work_dir
 from ledgerline.sources import load_raw, write_table
-from ledgerline.operators.ordering import global_positions
+from ledgerline.sources.files import read_exact_csv, write_exact_csv
 
 RAW_PROFILED = ["order_lines", "shoppers", "catalog", "product_subcats", "product_cats", "sales_areas", "calendar_days", "product_returns"]
 CORRELATED = ["quantity", "product_price", "product_cost", "product_margin", "annual_income", "age", "revenue", "profit"]
@@ -168,15 +170,14 @@ def fill_missing_customer_fields(spark: SparkSession, root: str) -> DataFrame:
 def build_star(spark: SparkSession, root: str) -> DataFrame:
     """Write the whole cleaned star; facts get stable surrogate ids and are stored by year.
 
-    Surrogate ids are positions in a total order of the fact's columns, so a rerun assigns
-    the same ids (repeated rows are interchangeable).  Rejected rows are written beside
-    the tables.  Returns ``(table_name, rows, path)`` per written table.
+    An id names the row's key and its place among rows with the same key, so a rerun assigns
+    the same ids (repeated rows are interchangeable) and no fact is sorted as a whole.
+    Rejected rows are written beside the tables.  Returns ``(table_name, rows, path)`` per
+    written table.
     """
     star = _star(spark, root)
-    sales_order = [F.col(c).asc_nulls_first() for c in ["order_date", "order_number", "line_item", "product_key", "customer_key", "territory_key", "quantity", "stock_date"]]
-    sales = global_positions(star.sales, sales_order, "sales_id")
-    returns_order = [F.col(c).asc_nulls_first() for c in ["return_date", "product_key", "territory_key", "return_quantity"]]
-    returns = global_positions(star.returns, returns_order, "return_id")
+    sales = with_row_ids(star.sales, ["order_number", "line_item", "product_key"], "sales_id")
+    returns = with_row_ids(star.returns, ["return_date", "territory_key", "product_key"], "return_id")
     tables = {
         "dim_customer": (star.customers, ()),
         "dim_product": (star.products, ()),
@@ -217,6 +218,29 @@ def export_cleaned_tables(spark: SparkSession, root: str) -> DataFrame:
     return _union(counts)
 
 
+def reload_cleaned_exports(spark: SparkSession, root: str) -> DataFrame:
+    """Export the cleaned tables and the master table as CSV, read them back and compare.
+
+    Returns one row per table with its rows and NULLs as read back and the number of rows
+    that differ from what was exported, which is 0 unless a value was lost or changed.
+    """
+    star = _star(spark, root)
+    tables = {
+        "cleaned_sales": star.sales,
+        "cleaned_customers": star.customers,
+        "cleaned_products": star.products,
+        "cleaned_territory": load_raw(spark, root).sales_areas,
+        "cleaned_returns": star.returns,
+        "master_sales_data": master_table(spark, root),
+    }
+    folder, compared = work_dir(spark, "analysis_export", root), []
+    for name, table in tables.items():
+        write_exact_csv(table, f"{folder}/{name}")
+        found = changed_rows(table, read_exact_csv(spark, f"{folder}/{name}", table.schema))
+        compared.append(found.select(F.lit(name).alias("table_name"), "*"))
+    return _union(compared)
+
+
 def register_views(spark: SparkSession, root: str) -> DataFrame:
     """Register ``enriched_sales``, ``enriched_returns`` and ``monthly_sales`` temp views.
 

@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerline.operators.ordering import with_row_ids
+from ledgerline.operators.quality import changed_rows
 from ledgerline.plans import jobs, reports
 from ledgerline.plans.cleaning import clean_customers, clean_sales, repeated_customers
 from ledgerline.session import work_dir
 from ledgerline.sources import read_csv, read_table
-from ledgerline.sources.files import write_csv
+from ledgerline.sources.files import read_exact_csv, write_csv, write_exact_csv
 
 
 def test_kept_repeated_and_rejected_customers_add_up(spark, odd_root):
@@ -40,6 +43,30 @@ def test_csv_keeps_quotes_spaces_and_line_breaks(spark, scratch):
     assert sorted(map(tuple, back.collect())) == rows
 
 
+def test_exact_csv_keeps_every_value(spark, scratch):
+    texts = [None, "", " ", "\\N", "\\\\N", "NA", '"', '""', "a,b", "two\nlines", "two\r\nlines", "\\", 'end\\"', "Ärger", " outer "]
+    rows = [(t, i / 7 * 10**i, dt.date(1969, 1, 1 + i) if i % 3 else None) for i, t in enumerate(texts)] + [(None, None, None)] * 2
+    table = spark.createDataFrame(rows, "name string, price double, day date")
+    write_exact_csv(table, f"{scratch}/exact")
+    back = read_exact_csv(spark, f"{scratch}/exact", table.schema)
+    assert Counter(map(tuple, back.collect())) == Counter(rows)
+    assert tuple(changed_rows(table, back).first()) == (17, 1 + 5 + 6, 0)
+    assert tuple(changed_rows(table, back.where("name is not null")).first()) == (14, 4, 3)
+
+
+def test_reloaded_exports_are_unchanged(spark, odd_root):
+    found = {r.table_name: r for r in jobs.reload_cleaned_exports(spark, odd_root).collect()}
+    assert len(found) == 6 and all(r.changed_rows == 0 for r in found.values())
+    assert found["cleaned_territory"].row_count == read_table(spark, odd_root, "sales_areas").count()
+
+
+def test_row_ids_are_unique_and_repeatable(spark):
+    rows = spark.createDataFrame([("a", 1, 5), ("a", 1, 5), ("a", 1, 2), ("a", None, 1), (None, 1, 1)], "name string, line int, n int")
+    found = with_row_ids(rows, ["name", "line"], "id")
+    assert sorted((r.id, r.n) for r in found.collect()) == [("-1-1", 1), ("a--1", 1), ("a-1-1", 2), ("a-1-2", 5), ("a-1-3", 5)]
+    assert sorted(found.collect(), key=str) == sorted(with_row_ids(rows.repartition(3), ["name", "line"], "id").collect(), key=str)
+
+
 def test_missing_value_tokens_do_not_hide_numbers(spark, scratch):
     with open(f"{scratch}/prices.csv", "w", encoding="utf-8") as f:
         f.write('name,price,day\n"Wheel 26"", black",9.5,2021-01-02\nBolt,NA,2021-01-03\n')
