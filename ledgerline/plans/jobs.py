@@ -30,7 +30,7 @@ from ledgerline.operators import (
 )
 from ledgerline.operators.ordering import with_row_ids
 from ledgerline.operators.quality import changed_rows
-from ledgerline.plans import reports
+from ledgerline.plans import marts, reports
 from ledgerline.plans.cleaning import (
     CUSTOMER_FILL_VALUES,
     calendar_dim as calendar_dim_op,
@@ -627,6 +627,30 @@ def abc_summary(spark, root):
     return reports.abc_summary(_sold(spark, root, "product_name"))
 
 
+# ---------------------------------------------------------------- tables for dashboards
+
+
+def sales_cube(spark, root):
+    return marts.sales_cube(_by_customer(spark, root, "order_number", "year", "country", "category_name"))
+
+
+def customer_mart(spark: SparkSession, root: str) -> DataFrame:
+    """Write one row per customer, buyers or not, replacing earlier output."""
+    star = _star(spark, root)
+    sold = customer_sales(star, ("customer_key", "order_number", "order_date", "category_name"))
+    return _write_and_read(spark, root, marts.customer_mart(sold, star.customers), "customer_mart")
+
+
+def basket_rules(spark: SparkSession, root: str, min_support: float = 0.0001, min_confidence: float = 0.05) -> DataFrame:
+    baskets = _sold(spark, root, "order_number", "product_name").groupBy("order_number").agg(F.collect_set("product_name").alias("items"))
+    return marts.basket_rules(baskets, min_support, min_confidence)
+
+
+def unexplained_returns(spark, root):
+    star = _star(spark, root)
+    return marts.unexplained_returns(star.sales, star.returns)
+
+
 # ---------------------------------------------------------------- streaming
 
 
