@@ -7,7 +7,7 @@ text clean, estimates the loss on clean text; training steps back where that est
 below zero, which would mean overfitting.
 
 Inputs are words and beginnings of words, for the sake of inflected forms, that are much more
-frequent in toxic examples than in unlabelled text.
+frequent in toxic examples than in clean text.
 """
 
 from __future__ import annotations
@@ -52,9 +52,12 @@ def fit_positive_unlabelled(positive: np.ndarray, unlabelled: np.ndarray, prior:
     return w
 
 
-def telling_words(positive: list[np.ndarray], unlabelled: list[np.ndarray], least: int = 3, times: float = 5.0, deviations: float = 4.0, most: int = 200) -> np.ndarray:
-    """Sorted hashes of the words that are in many more toxic examples than unlabelled texts lead to expect.
+def telling_words(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, least: int = 3, times: float = 10.0, deviations: float = 4.0, most: int = 200) -> np.ndarray:
+    """Sorted hashes of the words that are in many more toxic examples than clean texts lead to expect.
 
+    Unlabelled texts hold toxic ones too, a share of ``prior``.  How often a word is in clean texts
+    is what is left of its unlabelled count without theirs, so ``times`` can be reached however
+    many texts are toxic.  That the word is no chance find is tested on the counts themselves.
     The model has at most ``most`` inputs, those that stand out by the most deviations.
     """
     words, count = np.unique(np.concatenate([*positive, np.empty(0, np.uint64)]), return_counts=True)
@@ -62,8 +65,9 @@ def telling_words(positive: list[np.ndarray], unlabelled: list[np.ndarray], leas
     at = np.minimum(np.searchsorted(other, words), max(len(other) - 1, 0))
     elsewhere = np.where(other[at] == words, other_count[at], 0) if len(other) else np.zeros(len(words))
     expected = elsewhere * len(positive) / max(len(unlabelled), 1)
+    clean = np.maximum(expected - prior * count, 0) / (1 - prior)
     excess = (count - expected) / np.sqrt(expected + 0.5)
-    telling = np.flatnonzero((count >= least) & (count >= times * expected) & (excess >= deviations))
+    telling = np.flatnonzero((count >= least) & (count >= times * clean) & (excess >= deviations))
     return np.sort(words[telling[np.argsort(-excess[telling], kind="stable")[:most]]])
 
 
@@ -101,7 +105,8 @@ def train(docs: DataFrame, labels: DataFrame, most_positive: int = 1_500, most_u
 
     At most ``most_positive`` toxic examples and ``most_unlabelled`` other documents are read,
     picked by a hash of the id; this bounds what the driver holds.  The share of toxic documents
-    comes from all labels of the learning folds.  Without toxic examples every document scores 0.
+    comes from all labels of the learning folds; if they mark no clean document it is unknown, and
+    taken as half.  Without toxic examples every document scores 0.
     """
     learn = fold(F.col("doc_id"), FOLDS) != HELD_OUT
     marked = labels.where(learn & F.col("toxic").isNotNull()).select("doc_id", "toxic")
@@ -112,11 +117,11 @@ def train(docs: DataFrame, labels: DataFrame, most_positive: int = 1_500, most_u
     texts = docs.select("doc_id", "text")
     positive = _word_sets(texts.join(pick(marked.where("toxic = 1"), most_positive), "doc_id"))
     unlabelled = _word_sets(texts.join(pick(docs.where(learn), most_unlabelled), "doc_id"))
-    chosen = telling_words(positive, unlabelled)
+    prior = max(float(counts[0]), 1e-4) if counts[0] < 1 else 0.5
+    chosen = telling_words(positive, unlabelled, prior)
     if not positive or not unlabelled or not len(chosen):
         return np.empty(0, np.uint64), np.array([-30.0])
     matrix = lambda sets: np.array([present(s, chosen) for s in sets])
-    prior = min(max(float(counts[0]), 1e-4), 0.5)
     return chosen, fit_positive_unlabelled(matrix(positive), matrix(unlabelled), prior)
 
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
 from ledgerline.llm import quality, toxicity
 from ledgerline.llm.wordhash import LETTERS, word_hashes
@@ -24,6 +26,20 @@ def test_toxicity_on_held_out_documents(spark, large_root):
     assert found[true == 1].mean() >= 0.85
 
 
+@pytest.mark.parametrize(("share", "found"), [(0.25, 0.8), (0.5, 0.6)])
+def test_toxicity_where_many_documents_are_toxic(spark, large_root, share, found):
+    labels = spark.read.parquet(f"{large_root}/labels.parquet").where("toxic is not null")
+    toxic = labels.where("toxic = 1")
+    clean = labels.where("toxic = 0").orderBy(F.xxhash64("doc_id")).limit(round(toxic.count() * (1 - share) / share))
+    labels = toxic.unionAll(clean).cache()
+    docs = spark.read.parquet(f"{large_root}/documents.parquet").join(labels.select("doc_id"), "doc_id")
+    score = toxicity.scorer(*toxicity.train(docs, labels))
+    held = docs.where(toxicity.fold(F.col("doc_id"), toxicity.FOLDS) == toxicity.HELD_OUT).join(labels.select("doc_id", "toxic"), "doc_id")
+    rows = held.select("toxic", (score(F.col("text")) >= 0.5).cast("int").alias("predicted")).toPandas()
+    assert rows.predicted[rows.toxic == 1].mean() >= found
+    assert rows.predicted[rows.toxic == 0].mean() <= 0.1
+
+
 def test_odd_documents_get_a_score(spark, odd_docs, no_docs):
     labels = spark.createDataFrame([(i * 3, i % 2, int(i % 3 == 0)) for i in range(20)] + [(None, 1, 1), (3, None, None)], "doc_id long, quality int, toxic int")
     for module in (quality, toxicity):
