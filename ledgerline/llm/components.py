@@ -13,9 +13,10 @@ def _both_ways(edges: DataFrame) -> DataFrame:
 
 
 def smallest_reachable(nodes: DataFrame, edges: DataFrame, key: str, label: str) -> DataFrame:
-    """``key`` and the smallest ``label`` in the component of each row of ``nodes``.
+    """``key``, ``hub`` and the smallest ``label`` in the component of each row of ``nodes``.
 
-    ``edges`` (a, b) links keys.  Each round hangs all larger neighbours of a node on its smallest
+    ``hub`` is the smallest key of the component and names it, which a label may not: labels can
+    be NULL or repeated.  ``edges`` (a, b) links keys.  Each round hangs all larger neighbours of a node on its smallest
     neighbour, then the smaller ones, until every component is a star; the number of rounds grows
     with the logarithm of the longest path.  Neighbourhoods are only ever summed and joined, so a
     node may have any number of them.
@@ -38,4 +39,4 @@ def smallest_reachable(nodes: DataFrame, edges: DataFrame, key: str, label: str)
     hubs = edges.select(F.col("a").alias(key), F.col("b").alias("hub"))
     placed = nodes.select(key, label).join(hubs, key, "left").withColumn("hub", F.coalesce("hub", key))
     labels = placed.groupBy("hub").agg(F.min(label).alias("label"))
-    return placed.join(labels, "hub").select(key, "label")
+    return placed.join(labels, "hub").select(key, "hub", "label")

@@ -88,9 +88,10 @@ def links(nodes: DataFrame, distance: int, spare: int = 3) -> DataFrame:
 def near_duplicates(docs: DataFrame, words: int = 3, distance: int = 2) -> DataFrame:
     """Each document of ``docs`` (doc_id, text) with its fingerprint and group.
 
-    Returns doc_id, text_key, fingerprint and component_id, the smallest doc_id that links lead
-    to.  Texts without words have fingerprint 0 and are linked like any others.  NULL ids take
-    part, and name a group only if it has no other id.
+    Returns doc_id, text_key, fingerprint, hub and component_id, the smallest doc_id that links
+    lead to.  Texts without words have fingerprint 0 and are linked like any others.  NULL ids take
+    part, and name a group only if it has no other id.  Where ids are NULL or repeated, groups can
+    share a component_id; ``hub``, the smallest fingerprint of a group, is its own.
     """
     prints = saved(fingerprints(docs, words))
     nodes = saved(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("smallest")))
@@ -102,7 +103,7 @@ def one_of_each_group(docs: DataFrame, words: int = 3, distance: int = 2) -> Dat
     """``docs`` with one document of each group of near duplicates, all columns as they were."""
     found = near_duplicates(docs, words, distance)
     kept = found.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-    kept = kept.groupBy("component_id").agg(F.min(F.struct("doc_id", "text_key")).alias("kept")).select("kept.*")
+    kept = kept.groupBy("hub").agg(F.min(F.struct("doc_id", "text_key")).alias("kept")).select("kept.*")
     return rows_kept(docs, kept)
 
 

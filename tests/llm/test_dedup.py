@@ -6,6 +6,7 @@ import hashlib
 import re
 from collections import Counter, defaultdict
 
+import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -88,6 +89,13 @@ def test_one_document_of_each_near_duplicate_group_stays(odd_docs, no_docs):
     assert one_of_each_group(no_docs).count() == 0
 
 
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_unlike_texts_without_ids_of_their_own_all_stay(spark, doc_id):
+    texts = [" ".join(f"{word}{i}" for i in range(40)) for word in ("red", "green", "blue", "grey")]
+    docs = spark.createDataFrame([(doc_id, t) for t in [*texts, texts[0], texts[1].upper()]], "doc_id long, text string")
+    assert sorted(r.text.lower() for r in one_of_each_group(docs).collect()) == sorted(texts)
+
+
 def _check_lines(docs, **options) -> None:
     texts = _texts(docs)
     key = lambda line: re.sub("[A-Z]+", lambda m: m[0].lower(), line.strip(" \t\n\x0b\f\r"))
