@@ -11,16 +11,17 @@ from __future__ import annotations
 import hashlib
 import uuid
 from collections.abc import Iterator
+from decimal import Decimal
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerline.llm.common import WHITE, lower_ascii, read, saved
+from ledgerline.llm.common import WHITE, lower_ascii, read, saved, text_key
 from ledgerline.session import ensure_checkpoint_dir
 
-RUN = "first long, second long, owner long"
+RUN = "first long, second long, owner decimal(38,0)"
 
 
 def line_key(line: Column) -> Column:
@@ -31,11 +32,21 @@ def line_key(line: Column) -> Column:
 def lines_of(docs: DataFrame, least: int = 10) -> DataFrame:
     """Position and 128-bit key hash of each line whose key has ``least`` characters or more.
 
-    Texts split at line feeds; a NULL or empty text is one empty line.
+    doc_id and text_key name the document.  Texts split at line feeds; a NULL or empty text is one empty line.
     """
-    lines = docs.select("doc_id", F.posexplode(F.split(F.coalesce("text", F.lit("")), "\n", -1)).alias("position", "line"))
-    keys = lines.select("doc_id", "position", line_key(F.col("line")).alias("key")).where(F.length("key") >= least)
-    return keys.select("doc_id", "position", F.xxhash64("key").alias("first"), F.xxhash64(F.lit(1), "key").alias("second"))
+    named = docs.select("doc_id", text_key(F.col("text")).alias("text_key"), "text")
+    lines = named.select("doc_id", "text_key", F.posexplode(F.split(F.coalesce("text", F.lit("")), "\n", -1)).alias("position", "line"))
+    keys = lines.select("doc_id", "text_key", "position", line_key(F.col("line")).alias("key")).where(F.length("key") >= least)
+    return keys.select("doc_id", "text_key", "position", F.xxhash64("key").alias("first"), F.xxhash64(F.lit(1), "key").alias("second"))
+
+
+def _place() -> Column:
+    """doc_id and text_key as one number that sorts like the two; NULL ids come first.
+
+    Spark keeps the least of a number for each line in a hash table; for a pair it would sort all lines.
+    """
+    doc_id = F.coalesce(F.col("doc_id"), F.lit(-(1 << 63))).cast("decimal(19,0)")
+    return (doc_id * F.lit(Decimal(10**19)) + F.shiftrightunsigned("text_key", 1)).cast("decimal(38,0)")
 
 
 class LineRuns:
@@ -63,15 +74,15 @@ class LineRuns:
             self._write(merged.repartition("first", "second"), level + 1)
 
     def add(self, lines: DataFrame) -> None:
-        """Take in the lines of a batch; the smallest doc_id of the batch owns a new line."""
-        new = lines.groupBy("first", "second").agg(F.min("doc_id").alias("owner"))
+        """Take in the lines of a batch; the document with the smallest id of the batch owns a new line."""
+        new = lines.groupBy("first", "second").agg(F.min(_place()).alias("owner"))
         if any(self.levels):
             new = new.join(self.all(), ["first", "second"], "left_anti")
         self._write(new.select("first", "second", "owner"), 0)
 
     def repeated(self, lines: DataFrame) -> DataFrame:
         """The rows of ``lines`` whose line another document had first."""
-        return lines.join(self.all(), ["first", "second"]).where(~F.col("doc_id").eqNullSafe(F.col("owner"))).drop("owner")
+        return lines.join(self.all(), ["first", "second"]).where(_place() != F.col("owner")).drop("owner")
 
 
 def _without(text: str, dropped) -> tuple[str, int, int]:
@@ -89,7 +100,8 @@ def drop_repeated_lines(docs: DataFrame, batches: int = 3, least: int = 10) -> D
 
     Documents are taken in ``batches`` ranges of ascending ids.  Returns doc_id, text, n_lines and
     n_dropped.  Lines whose key is shorter than ``least`` always stay, as do repeats inside the
-    document that owns the line.  Rows that share an id count as one document.
+    document that owns the line.  Documents without an id come first, and texts that share an id
+    come in the order of their ``text_key``.  Rows that share both id and text count as one document.
     """
     lines = saved(lines_of(docs, least))
     runs = LineRuns(docs.sparkSession)
@@ -98,7 +110,7 @@ def drop_repeated_lines(docs: DataFrame, batches: int = 3, least: int = 10) -> D
     for low, high in zip(limits, limits[1:]):
         part = lines if low is None else lines.where(F.col("doc_id") > low)
         runs.add(part if high is None else part.where(F.coalesce(F.col("doc_id") <= high, F.lit(low is None))))
-    gone = runs.repeated(lines).groupBy("doc_id").agg(F.collect_set("position").alias("gone")).withColumnRenamed("doc_id", "gone_id")
+    gone = runs.repeated(lines).groupBy(F.col("doc_id").alias("gone_id"), F.col("text_key").alias("gone_key")).agg(F.collect_set("position").alias("gone"))
 
     def rewritten(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in parts:
@@ -111,7 +123,8 @@ def drop_repeated_lines(docs: DataFrame, batches: int = 3, least: int = 10) -> D
                     ["doc_id", "text", "n_lines", "n_dropped"],
                 )
 
-    joined = docs.select("doc_id", "text").join(gone, F.col("doc_id").eqNullSafe(F.col("gone_id")), "left").select("doc_id", "text", "gone")
+    named = docs.select("doc_id", text_key(F.col("text")).alias("text_key"), "text")
+    joined = named.join(gone, F.col("doc_id").eqNullSafe(F.col("gone_id")) & (F.col("text_key") == F.col("gone_key")), "left").select("doc_id", "text", "gone")
     return joined.mapInArrow(rewritten, f"doc_id {dict(docs.dtypes)['doc_id']}, text string, n_lines long, n_dropped long")
 
 

@@ -117,6 +117,15 @@ def test_repeated_lines_stay_in_the_first_document(odd_docs, documents, no_docs)
     assert drop_repeated_lines(no_docs).count() == 0
 
 
+@pytest.mark.parametrize("doc_id", [None, 7])
+def test_lines_go_only_from_the_texts_that_repeat_them(spark, doc_id):
+    shared = "a line that both texts have"
+    texts = [f"the first line of one\nits second line\n{shared}", f"{shared}\nthe only other line", "a text of one line"]
+    found = drop_repeated_lines(spark.createDataFrame([(doc_id, t) for t in texts], "doc_id long, text string")).collect()
+    assert sorted(r.n_lines for r in found) == [1, 2, 3] and sum(r.n_dropped for r in found) == 1
+    assert sorted(line for r in found for line in r.text.split("\n")) == sorted({line for t in texts for line in t.split("\n")})
+
+
 def test_runs_are_compacted_and_hold_each_line_once(spark, documents):
     runs = LineRuns(spark, fan_out=2)
     lines = lines_of(documents)
