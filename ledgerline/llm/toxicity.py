@@ -35,30 +35,39 @@ def _logistic(x: np.ndarray) -> np.ndarray:
 
 
 def fit_positive_unlabelled(positive: np.ndarray, unlabelled: np.ndarray, prior: float, steps: int = 600, rate: float = 0.05, decay: float = 1e-4) -> np.ndarray:
-    """Weights and, last, the bias of a logistic model with the lowest non-negative risk."""
-    add = lambda x: np.hstack([x, np.ones((len(x), 1))])
-    p, u = add(positive), add(unlabelled)
-    w = np.zeros(p.shape[1])
+    """Weights and, last, the bias of a logistic model with the lowest non-negative risk.
+
+    Rows are texts and columns inputs, each there or not.  Steps only touch inputs that are there,
+    so many rare ones cost little.
+    """
+
+    def sides(x: np.ndarray):
+        rows, inputs = np.nonzero(x)
+        at = lambda w: _logistic(np.bincount(rows, w[inputs], len(x)) + w[-1])
+        mean = lambda values: np.append(np.bincount(inputs, values[rows], x.shape[1]), values.sum()) / len(x)
+        return at, mean
+
+    (at_positive, mean_positive), (at_unlabelled, mean_unlabelled) = sides(positive), sides(unlabelled)
+    w = np.zeros(positive.shape[1] + 1)
     w[-1] = np.log(prior / (1 - prior))
     mean, square = np.zeros_like(w), np.zeros_like(w)
     for step in range(1, steps + 1):
-        at_p, at_u = _logistic(p @ w), _logistic(u @ w)
+        at_p, at_u = at_positive(w), at_unlabelled(w)
         clean = -np.log1p(-np.minimum(at_u, 1 - 1e-12)).mean() + prior * np.log1p(-np.minimum(at_p, 1 - 1e-12)).mean()
-        clean_slope = (u * at_u[:, None]).mean(0) - prior * (p * at_p[:, None]).mean(0)
-        slope = prior * (p * (at_p - 1)[:, None]).mean(0) + clean_slope if clean >= 0 else -clean_slope
+        clean_slope = mean_unlabelled(at_u) - prior * mean_positive(at_p)
+        slope = prior * mean_positive(at_p - 1) + clean_slope if clean >= 0 else -clean_slope
         slope[:-1] += decay * w[:-1]
         mean, square = 0.9 * mean + 0.1 * slope, 0.999 * square + 0.001 * slope**2
         w -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
     return w
 
 
-def telling_words(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, least: int = 3, times: float = 10.0, deviations: float = 4.0, most: int = 200) -> np.ndarray:
+def telling_words(positive: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, least: int = 3, times: float = 10.0, deviations: float = 4.0) -> np.ndarray:
     """Sorted hashes of the words that are in many more toxic examples than clean texts lead to expect.
 
     Unlabelled texts hold toxic ones too, a share of ``prior``.  How often a word is in clean texts
     is what is left of its unlabelled count without theirs, so ``times`` can be reached however
     many texts are toxic.  That the word is no chance find is tested on the counts themselves.
-    The model has at most ``most`` inputs, those that stand out by the most deviations.
     """
     words, count = np.unique(np.concatenate([*positive, np.empty(0, np.uint64)]), return_counts=True)
     other, other_count = np.unique(np.concatenate([*unlabelled, np.empty(0, np.uint64)]), return_counts=True)
@@ -67,16 +76,15 @@ def telling_words(positive: list[np.ndarray], unlabelled: list[np.ndarray], prio
     expected = elsewhere * len(positive) / max(len(unlabelled), 1)
     clean = np.maximum(expected - prior * count, 0) / (1 - prior)
     excess = (count - expected) / np.sqrt(expected + 0.5)
-    telling = np.flatnonzero((count >= least) & (count >= times * clean) & (excess >= deviations))
-    return np.sort(words[telling[np.argsort(-excess[telling], kind="stable")[:most]]])
+    return words[(count >= least) & (count >= times * clean) & (excess >= deviations)]
 
 
 def present(words: np.ndarray, chosen: np.ndarray) -> np.ndarray:
-    """1 for each of the ``chosen`` hashes that is among ``words``, else 0."""
-    out = np.zeros(len(chosen))
+    """Whether each of the ``chosen`` hashes is among ``words``."""
+    out = np.zeros(len(chosen), bool)
     if len(chosen) and len(words):
         at = np.minimum(np.searchsorted(chosen, words), len(chosen) - 1)
-        out[at[chosen[at] == words]] = 1
+        out[at[chosen[at] == words]] = True
     return out
 
 

@@ -51,6 +51,11 @@ def test_odd_documents_get_a_score(spark, odd_docs, no_docs):
     assert toxicity.clean_documents(odd_docs, labels.limit(0)).columns == odd_docs.columns
 
 
+def test_every_telling_word_is_an_input():
+    positive = [np.array([i % 500], np.uint64) for i in range(5_000)]
+    assert toxicity.telling_words(positive, [np.array([1_000], np.uint64)] * 5_000, 0.1).tolist() == list(range(500))
+
+
 def test_risk_recovers_hidden_positives():
     rng = np.random.default_rng(3)
     positive = (rng.random((300, 4)) < [0.9, 0.8, 0.1, 0.1]).astype(float)
