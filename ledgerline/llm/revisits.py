@@ -51,27 +51,30 @@ def resolve_revisits(records: DataFrame, span: str = "day") -> DataFrame:
     ``changed`` if a validator (ETag, else Last-Modified) differs, with no headers merged; ``no
     response`` if none is earlier, or the URL or time is NULL.  Where the two records share no
     validator, the latest response is taken.  Of responses at one time the largest id counts.
+    Each row is a record of its own, also where record_id is NULL or repeated: every revisit row
+    comes out once, and a response without an id resolves revisits with a NULL response_id.
     """
     rows = records.select(
-        "record_id", canonical_url(F.col("url")).alias("page"), "fetched", "kind", _lower_keys(F.col("headers")).alias("headers"), F.date_trunc(span, "fetched").alias("span")
+        F.monotonically_increasing_id().alias("row"), "record_id", canonical_url(F.col("url")).alias("page"), "fetched", "kind", _lower_keys(F.col("headers")).alias("headers"), F.date_trunc(span, "fetched").alias("span")
     )
-    times = saved(rows.select("record_id", "page", "fetched", "kind", "span").where("page is not null and fetched is not null"))
-    latest = F.max(F.when(F.col("kind") == "response", F.struct("fetched", "record_id")))
-    spans = times.groupBy("page", "span").agg(latest.alias("last"))
+    rows = saved(rows)
+    times = rows.select("row", "record_id", "page", "fetched", "kind", "span").where("page is not null and fetched is not null")
+    response = F.when(F.col("kind") == "response", F.struct("fetched", "record_id", "row"))
+    spans = times.groupBy("page", "span").agg(F.max(response).alias("last"))
     earlier = Window.partitionBy("page").orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
     carried = saved(spans.select("page", "span", F.max("last").over(earlier).alias("carried")))
     seconds = times.withColumn("fetched_us", F.unix_micros("fetched"))
     inside = Window.partitionBy("page", "span").orderBy("fetched_us").rangeBetween(Window.unboundedPreceding, -1)
-    near = seconds.withColumn("near", F.max(F.when(F.col("kind") == "response", F.struct("fetched", "record_id"))).over(inside)).where("kind = 'revisit'")
-    found = near.join(carried, ["page", "span"]).select("record_id", F.coalesce("near", "carried")["record_id"].alias("response_id"))
+    near = seconds.withColumn("near", F.max(response).over(inside)).where("kind = 'revisit'")
+    found = near.join(carried, ["page", "span"]).select("row", F.coalesce("near", "carried")["row"].alias("response_row"))
 
-    revisits = rows.where("kind = 'revisit'").select("record_id", F.col("headers").alias("new"))
-    stored = rows.where("kind = 'response'").select(F.col("record_id").alias("response_id"), F.col("headers").alias("old"))
-    joined = revisits.join(found, "record_id", "left").join(stored, "response_id", "left")
+    revisits = rows.where("kind = 'revisit'").select("row", "record_id", F.col("headers").alias("new"))
+    stored = rows.where("kind = 'response'").select(F.col("row").alias("response_row"), F.col("record_id").alias("response_id"), F.col("headers").alias("old"))
+    joined = revisits.join(found, "row", "left").join(stored, "response_row", "left")
     pair = lambda name: (_opaque(F.col("new")[name]), _opaque(F.col("old")[name]))
     (tag, old_tag), (date, old_date) = pair("etag"), pair("last-modified")
     agrees = F.coalesce(tag == old_tag, date == old_date, F.lit(True))
     fresh = F.map_filter("new", lambda k, v: ~k.isin(KEPT_HEADERS))
     merged = F.map_concat(F.map_filter("old", lambda k, v: ~F.map_contains_key(fresh, k)), fresh)
-    outcome = F.when(F.col("response_id").isNull(), "no response").when(agrees, "resolved").otherwise("changed")
+    outcome = F.when(F.col("response_row").isNull(), "no response").when(agrees, "resolved").otherwise("changed")
     return joined.select("record_id", "response_id", outcome.alias("outcome"), F.when(outcome == "resolved", merged).alias("headers"))
