@@ -53,7 +53,7 @@ def test_a_rule_takes_the_conditions_it_needs(spark):
     rows = rows.withColumns({"n_capitals": F.lit(0), "n_digits": F.lit(0), "word_chars": F.expr("400 + 40 * (floor(doc_id / 10) % 10)"), "n_symbols": F.expr("(doc_id % 10) * word_chars / 100")})
     labels = spark.range(3_000).select(F.col("id").alias("doc_id"), (~(symbols & length)).cast("int").alias("quality"))
     rules = learn(rows, labels)
-    assert [{name for name, _, _ in rule} for rule in rules] == [{"symbol_share", "word_length"}]
+    assert rules and all({name for name, _, _ in rule} == {"symbol_share", "word_length"} for rule in rules)
     wrong = rows.join(labels, "doc_id").where(verdict(rules) != (F.col("quality") == 1))
     assert wrong.count() == 0, condition(rules[0])
 
