@@ -39,13 +39,16 @@ from ledgerline.plans.cleaning import (
     product_hierarchy as hierarchy_op,
     split_invalid_keys,
 )
+from ledgerline.plans.customers import customer_totals, first_orders, first_purchases
 from ledgerline.plans.star import (
     Star,
     customer_sales,
     known_customer_sales,
     line_measures,
+    lines_with_lookups,
     master_by_customer,
     master_lines,
+    per_known_customer,
     star_from_raw,
     with_double_money,
 )
@@ -435,7 +438,7 @@ def revenue_by_occupation(spark, root):
 
 
 def buyer_frequency(spark, root):
-    return reports.buyer_frequency(_by_customer(spark, root, "order_number"))
+    return reports.buyer_frequency(per_known_customer(_star(spark, root), customer_totals))
 
 
 def average_order_value(spark, root):
@@ -499,19 +502,19 @@ def customer_quartiles(spark, root):
 
 
 def rfm_metrics(spark, root):
-    return reports.rfm_metrics(_by_customer(spark, root, "order_number", "order_date"))
+    return reports.rfm_metrics(per_known_customer(_star(spark, root), customer_totals, "customer_name"))
 
 
 def rfm_scores(spark, root):
-    return reports.rfm_scores(_by_customer(spark, root, "order_number", "order_date"))
+    return reports.rfm_scores(per_known_customer(_star(spark, root), customer_totals, "customer_name"))
 
 
 def rfm_segments(spark, root):
-    return reports.rfm_segments(_by_customer(spark, root, "order_number", "order_date"))
+    return reports.rfm_segments(per_known_customer(_star(spark, root), customer_totals, "customer_name"))
 
 
 def days_to_repeat(spark, root):
-    return reports.days_to_repeat(_by_customer(spark, root, "order_number", "order_date"))
+    return reports.days_to_repeat(per_known_customer(_star(spark, root), first_purchases))
 
 
 def top_subcategories(spark, root):
@@ -580,7 +583,7 @@ def order_size_distribution(spark, root):
 
 
 def cohort_repeat_revenue(spark, root):
-    return reports.cohort_repeat_revenue(_by_customer(spark, root, "order_number", "order_date"))
+    return reports.cohort_repeat_revenue(per_known_customer(_star(spark, root), first_orders))
 
 
 def approx_monthly_buyers(spark, root):
@@ -637,8 +640,7 @@ def sales_cube(spark, root):
 def customer_mart(spark: SparkSession, root: str) -> DataFrame:
     """Write one row per customer, buyers or not, replacing earlier output."""
     star = _star(spark, root)
-    sold = customer_sales(star, ("customer_key", "order_number", "order_date", "category_name"))
-    return _write_and_read(spark, root, marts.customer_mart(sold, star.customers), "customer_mart")
+    return _write_and_read(spark, root, marts.customer_mart(lines_with_lookups(star), star.customers), "customer_mart")
 
 
 def basket_rules(spark: SparkSession, root: str, min_support: float = 0.0001, min_confidence: float = 0.05) -> DataFrame:

@@ -1,6 +1,6 @@
 """Tables that dashboards and mailings read: the sales cube, the customer table, basket rules.
 
-``sold`` is E rolled up per customer and the columns that each function names, as
+``sold`` is E rolled up per customer and the columns that a function names, as
 :func:`ledgerline.plans.star.customer_sales` gives it.
 """
 
@@ -10,6 +10,7 @@ from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerline.plans.customers import customer_totals
 from ledgerline.plans.reports import customers, msum, orders, rfm_segments, units
 from ledgerline.session import materialize
 
@@ -32,23 +33,22 @@ def sales_cube(sold: DataFrame) -> DataFrame:
     return cube.where("orders > 0").select(level.alias("level"), *CUBE_DIMENSIONS, "revenue", "profit", "units", "orders", "customers")
 
 
-def customer_mart(sold: DataFrame, customers_dim: DataFrame) -> DataFrame:
+def customer_mart(lines: DataFrame, customers_dim: DataFrame) -> DataFrame:
     """All that is known of each customer, buyers or not.
 
-    ``sold`` needs ``order_number``, ``order_date`` and ``category_name``.  The favourite category is
-    the one with most revenue, the first by name on a tie.
+    ``lines`` are sales lines with ``category_name`` and measures; those of unknown customers are
+    left out.  The favourite category is the one with most revenue, the first by name on a tie.
     """
-    sold = materialize(sold.select("customer_key", "customer_name", "order_number", "order_date", "category_name", "quantity", "revenue", "profit"))
-    totals = sold.groupBy("customer_key").agg(
-        orders("orders"), units("quantity", "units"), msum("revenue", "revenue"), msum("profit", "profit"),
-        F.min("order_date").alias("first_order_date"), F.max("order_date").alias("last_order_date"),
-    )
-    per_category = sold.groupBy("customer_key", "category_name").agg(F.sum("revenue").alias("_revenue"))
+    names = customers_dim.select("customer_key", F.col("full_name").alias("customer_name"))
+    totals = materialize(customer_totals(lines).join(names, "customer_key"))
+    per_category = lines.groupBy("customer_key", "category_name").agg(F.sum("revenue").alias("_revenue"))
     best = F.min(F.struct((-F.col("_revenue")).alias("_less"), "category_name"))["category_name"]
     favourite = per_category.groupBy("customer_key").agg(best.alias("top_category"))
-    segments = rfm_segments(sold).select("customer_key", "rfm_segment")
+    segments = rfm_segments(totals).select("customer_key", "rfm_segment")
 
     found = customers_dim.select("customer_key", "full_name", "age_band", "income_band", "occupation")
+    money = [F.col(c).cast("double").alias(c) for c in ("revenue", "profit")]
+    totals = totals.select("customer_key", "orders", F.col("quantity").alias("units"), *money, "first_order_date", "last_order_date")
     for part in (totals, favourite, segments):
         found = found.join(part, "customer_key", "left")
     return found.fillna(0, ["orders", "units", "revenue", "profit"])

@@ -426,10 +426,10 @@ def revenue_by_occupation(master: DataFrame) -> DataFrame:
     )
 
 
-def buyer_frequency(e: DataFrame) -> DataFrame:
-    per_customer = e.groupBy("customer_key").agg(F.count_distinct("order_number").alias("_orders"))
-    kind = F.when(F.col("_orders") == 1, "One-Time Buyer").otherwise("Repeat Buyer")
-    return per_customer.groupBy(kind.alias("customer_type")).agg(F.count(F.lit(1)).alias("customer_count")).orderBy("customer_type")
+def buyer_frequency(totals: DataFrame) -> DataFrame:
+    """How many customers ordered once and how many again, from one row per customer."""
+    kind = F.when(F.col("orders") == 1, "One-Time Buyer").otherwise("Repeat Buyer")
+    return totals.groupBy(kind.alias("customer_type")).agg(F.count(F.lit(1)).alias("customer_count")).orderBy("customer_type")
 
 
 def average_order_value(e: DataFrame, by: str = "marital_status") -> DataFrame:
@@ -469,34 +469,28 @@ def customer_quartiles(e: DataFrame, n: int = 4) -> DataFrame:
     return tiled.select("customer_key", "customer_name", F.col("_rev").cast("double").alias("lifetime_revenue"), "revenue_quartile")
 
 
-def rfm_base(e: DataFrame) -> DataFrame:
-    """Per customer: name, last order date, frequency (orders) and exact monetary value.
+def rfm_base(totals: DataFrame) -> DataFrame:
+    """Recency, frequency and exact monetary value from one named row per customer.
 
-    The customer-level table is written to the checkpoint folder once, so the latest
-    order overall (for recency) and the scores read it instead of re-running the joins.
+    ``totals`` is :func:`ledgerline.plans.customers.customer_totals` with ``customer_name``.  It is
+    written to the checkpoint folder once, so the latest order overall (for recency) and the
+    scores read it instead of running the joins again.
     """
-
-    base = e.groupBy("customer_key").agg(
-        F.max("customer_name").alias("customer_name"),
-        F.max("order_date").alias("_last"),
-        orders("frequency"),
-        F.sum("revenue").alias("_monetary"),
-    )
-    base = materialize(base)
-    latest = base.select(F.max("_last")).scalar()
-    return base.withColumn("recency", F.datediff(latest, F.col("_last")))
+    base = materialize(totals.select("customer_key", "customer_name", "last_order_date", F.col("orders").alias("frequency"), F.col("revenue").alias("_monetary")))
+    latest = base.select(F.max("last_order_date")).scalar()
+    return base.withColumn("recency", F.datediff(latest, F.col("last_order_date")))
 
 
-def rfm_metrics(e: DataFrame) -> DataFrame:
-    return rfm_base(e).select("customer_key", "customer_name", "recency", "frequency", F.col("_monetary").cast("double").alias("monetary"))
+def rfm_metrics(totals: DataFrame) -> DataFrame:
+    return rfm_base(totals).select("customer_key", "customer_name", "recency", "frequency", F.col("_monetary").cast("double").alias("monetary"))
 
 
-def rfm_scores(e: DataFrame, best: str = "high") -> DataFrame:
+def rfm_scores(totals: DataFrame, best: str = "high") -> DataFrame:
     """Quintile scores, 5 the best by default (``best="low"`` keeps raw tiles, 1 the best).
 
     Tiles run over recency ascending and frequency and monetary descending, ties by key.
     """
-    base = rfm_base(e)
+    base = rfm_base(totals)
     key = F.col("customer_key").asc()
     t = tiles(base, [F.col("recency").asc(), key], 5, "_rt")
     t = tiles(t, [F.col("frequency").desc(), key], 5, "_ft")
@@ -519,35 +513,18 @@ def rfm_segment(r: Column, f: Column, m: Column) -> Column:
     )
 
 
-def rfm_segments(e: DataFrame, best: str = "high") -> DataFrame:
-    scores = rfm_scores(e, best)
+def rfm_segments(totals: DataFrame, best: str = "high") -> DataFrame:
+    scores = rfm_scores(totals, best)
     return scores.select(
         "customer_key", "customer_name", "r_score", "f_score", "m_score",
         rfm_segment(F.col("r_score"), F.col("f_score"), F.col("m_score")).alias("rfm_segment"),
     )
 
 
-def days_to_repeat(e: DataFrame) -> DataFrame:
-    """First and second purchase per customer over distinct (customer, order, date).
-
-    Both come from aggregates (the smallest and second-smallest ``(date, order)``), which
-    combine map-side, so a customer with very many orders never lands whole in one task.
-    """
-    purchases = e.select("customer_key", "order_number", "order_date").distinct()
-    p = F.struct("order_date", "order_number")
-    first = purchases.groupBy("customer_key").agg(F.min(p).alias("_first"))
-    second = (
-        purchases.join(first, "customer_key")
-        .where(p > F.col("_first"))
-        .groupBy("customer_key")
-        .agg(F.min(p).alias("_second"))
-    )
-    return first.join(second, "customer_key", "left").select(
-        "customer_key",
-        F.col("_first.order_date").alias("first_purchase_date"),
-        F.col("_second.order_date").alias("second_purchase_date"),
-        F.datediff(F.col("_second.order_date"), F.col("_first.order_date")).alias("days_to_repeat"),
-    )
+def days_to_repeat(purchases: DataFrame) -> DataFrame:
+    """Days between the first and second purchase, from one row per customer."""
+    dates = ["first_purchase_date", "second_purchase_date"]
+    return purchases.select("customer_key", *dates, F.datediff(*reversed(dates)).alias("days_to_repeat"))
 
 
 # ------------------------------------------------------------------ Pareto and ABC
@@ -711,28 +688,18 @@ def order_size_distribution(e: DataFrame) -> DataFrame:
     ).orderBy("lines_per_order", "units_per_order")
 
 
-def cohort_repeat_revenue(e: DataFrame) -> DataFrame:
+def cohort_repeat_revenue(firsts: DataFrame) -> DataFrame:
     """Customers by the month of their first order: who came back, and what they spent later.
 
-    A customer's first order is the earliest by date (the smallest order number breaks a
-    tie); a repeat customer placed more than one order.  ``first_order_revenue`` is the
-    revenue of the first orders and ``later_revenue`` that of every other order of the
-    cohort.  Two groupings, each partially aggregated before its shuffle: lines to one row
-    per (customer, order), then orders to one row per customer.
+    ``firsts`` has one row per customer (:func:`ledgerline.plans.customers.first_orders`).  A repeat
+    customer placed more than one order.  ``first_order_revenue`` is the revenue of the first
+    orders and ``later_revenue`` that of every other order of the cohort.
     """
-    per_order = e.groupBy("customer_key", "order_number").agg(
-        F.min("order_date").alias("_date"), F.sum("revenue").alias("_rev")
-    )
-    per_customer = per_order.groupBy("customer_key").agg(
-        F.min(F.struct("_date", "order_number", "_rev")).alias("_first"),
-        F.count(F.lit(1)).alias("_orders"),
-        F.sum("_rev").alias("_total"),
-    )
-    cohorts = per_customer.groupBy(F.date_format("_first._date", "yyyy-MM").alias("cohort_month")).agg(
+    cohorts = firsts.groupBy(F.date_format("first_order_date", "yyyy-MM").alias("cohort_month")).agg(
         F.count(F.lit(1)).alias("customers"),
-        F.count_if(F.col("_orders") > 1).alias("repeat_customers"),
-        F.sum("_first._rev").alias("_first_rev"),
-        F.sum(F.col("_total") - F.col("_first._rev")).alias("_later_rev"),
+        F.count_if(F.col("orders") > 1).alias("repeat_customers"),
+        F.sum("first_revenue").alias("_first_rev"),
+        F.sum(F.col("revenue") - F.col("first_revenue")).alias("_later_rev"),
     )
     return cohorts.select(
         "cohort_month",

@@ -19,6 +19,7 @@ until a report casts its sums to double.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -131,7 +132,7 @@ def _customer_attributes(star: Star) -> DataFrame:
     )
 
 
-def _lines_with_lookups(star: Star) -> DataFrame:
+def lines_with_lookups(star: Star) -> DataFrame:
     """Cleaned lines inner-joined to product hierarchy, territory and calendar, with measures.
 
     Every lookup here is bounded by the catalog and calendar, so each join is a broadcast
@@ -156,7 +157,7 @@ def _lines_with_lookups(star: Star) -> DataFrame:
 
 def sales_enriched(star: Star) -> DataFrame:
     """E: every cleaned line that finds all its dimensions, with exact line measures."""
-    return _lines_with_lookups(star).join(_customer_attributes(star), "customer_key").select(*E_COLUMNS)
+    return lines_with_lookups(star).join(_customer_attributes(star), "customer_key").select(*E_COLUMNS)
 
 
 def customer_sales(star: Star, grain: tuple[str, ...] = ("customer_key",)) -> DataFrame:
@@ -169,7 +170,16 @@ def customer_sales(star: Star, grain: tuple[str, ...] = ("customer_key",)) -> Da
     per customer (or per customer and order) and a customer holding a large share of the
     lines costs one partial row per task instead of one hot join partition.
     """
-    return _rolled(_lines_with_lookups(star), grain).join(_customer_attributes(star), "customer_key")
+    return _rolled(lines_with_lookups(star), grain).join(_customer_attributes(star), "customer_key")
+
+
+def per_known_customer(star: Star, summarise: Callable[..., DataFrame], *attributes: str) -> DataFrame:
+    """``summarise(lines)`` of the lines of E, one row per customer, with ``attributes`` of the customer.
+
+    Only these rows meet the customer dimension, however many lines a customer has.
+    """
+    known = _customer_attributes(star).select("customer_key", *attributes)
+    return summarise(lines_with_lookups(star)).join(known, "customer_key")
 
 
 def _rolled(lines: DataFrame, grain: tuple[str, ...]) -> DataFrame:
@@ -185,7 +195,7 @@ def known_customer_sales(star: Star, *keys: str, where: Column | None = None) ->
     E holds only lines of customers in the dimension, so lines are summed per customer and
     ``keys`` in every task before the customer key is checked.  ``where`` picks lines first.
     """
-    lines = _lines_with_lookups(star)
+    lines = lines_with_lookups(star)
     lines = lines if where is None else lines.where(where)
     return _rolled(lines, ("customer_key", *keys)).join(star.customers.select("customer_key"), "customer_key", "left_semi")
 

@@ -13,6 +13,7 @@ from ledgerline.functions import age_band, digits_key, income_band, parse_date,
 from ledgerline.operators import box_stats, correlation_matrix, duplicate_audit, histogram, iqr_outliers, tiles
 from ledgerline.plans import reports
 from ledgerline.plans.cleaning import clean_customer_rows, clean_sales, split_invalid_keys
+from ledgerline.plans.customers import customer_totals, first_orders, first_purchases
 from ledgerline.plans.star import Star, master_table, sales_enriched
 from ledgerline.sources.tables import RAW_SCHEMAS
 
@@ -175,9 +176,9 @@ def test_rfm_best_customers_are_champions(spark):
         for k in range(6 - c):
             rows.append((f"2021-01-{25 - c - k:02d}", f"o{c}-{k}", "A", c, 100 * (6 - c)))
     e = make_e(spark, rows)
-    seg = {r.customer_key: r.rfm_segment for r in reports.rfm_segments(e).collect()}
+    seg = {r.customer_key: r.rfm_segment for r in reports.rfm_segments(customer_totals(e, "customer_name")).collect()}
     assert [seg[c] for c in range(1, 6)] == ["Champions", "Champions", "Loyal Customers", "Lost", "Lost"]
-    low = {r.customer_key: r.rfm_segment for r in reports.rfm_segments(e, best="low").collect()}
+    low = {r.customer_key: r.rfm_segment for r in reports.rfm_segments(customer_totals(e, "customer_name"), best="low").collect()}
     assert [low[c] for c in range(1, 6)] == ["Lost", "Lost", "Loyal Customers", "Champions", "Champions"]
 
 
@@ -191,7 +192,7 @@ def test_return_rate_aggregates_each_fact_first(spark):
 
 def test_days_to_repeat(spark):
     e = make_e(spark, [("2021-01-01", "o1", "A", 1, 1), ("2021-01-11", "o2", "A", 1, 1), ("2021-01-05", "o3", "A", 2, 1), ("2021-01-05", "o4", "A", 2, 1), ("2021-01-07", "o5", "A", 3, 1)])
-    got = {r.customer_key: r.days_to_repeat for r in reports.days_to_repeat(e).collect()}
+    got = {r.customer_key: r.days_to_repeat for r in reports.days_to_repeat(first_purchases(e)).collect()}
     assert got == {1: 10, 2: 0, 3: None}
 
 
@@ -276,7 +277,7 @@ def test_cohort_first_order_tie_broken_by_order_number(spark):
             ("2021-02-02", "SO4", "a", 3, 3),
         ],
     )
-    got = {r.cohort_month: r for r in reports.cohort_repeat_revenue(e).collect()}
+    got = {r.cohort_month: r for r in reports.cohort_repeat_revenue(first_orders(e)).collect()}
     jan, feb = got["2021-01"], got["2021-02"]
     assert (jan.customers, jan.repeat_customers, jan.repeat_rate_pct) == (2, 1, 50.0)
     # SO1 is customer 1's first order (same day as SO2, smaller number); SO3 is customer 2's
