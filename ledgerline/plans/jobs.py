@@ -1,9 +1,9 @@
 """Runnable jobs: each takes a session and the folder holding the raw exports.
 
 A job reads the raw tables under ``root``, cleans them into the star on the way and
-returns its report as a DataFrame (nothing is collected).  Jobs that write tables put them
-under the session's shared checkpoint folder (``spark.checkpoint.dir``) and return what
-they wrote, read back from storage.
+returns its report as a DataFrame.  Jobs that write tables put them in their lasting folder
+(:func:`ledgerline.session.work_dir`) and return what they wrote, read back from storage.  A rerun
+writes a new version; results of earlier runs stay readable.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ from ledgerline.operators import (
     table_profile as profile_op,
 )
 from ledgerline.operators.ordering import with_row_ids
-from ledgerline.operators.quality import changed_rows
+from ledgerline.operators.quality import changed_rows, row_hashes
 from ledgerline.plans import marts, reports
 from ledgerline.plans.cleaning import (
     CUSTOMER_FILL_VALUES,
@@ -55,9 +55,10 @@ from ledgerline.plans.star import (
 from ledgerline.plans.star import master_table as master_op
 from ledgerline.plans.star import returns_enriched as returns_op
 from ledgerline.plans.star import sales_enriched as sales_op
-from ledgerline.session import work_dir
-from ledgerline.sources import load_raw, write_table
-from ledgerline.sources.files import read_exact_csv, write_exact_csv
+from ledgerline.session import materialize, work_dir
+from ledgerline.sources import csv_ready, export_tables, load_raw, write_table
+from ledgerline.sources.files import CSV_TEXT, read_exact_csv, write_exact_csv
+from ledgerline.sources.versions import new_version
 
 RAW_PROFILED = ["order_lines", "shoppers", "catalog", "product_subcats", "product_cats", "sales_areas", "calendar_days", "product_returns"]
 CORRELATED = ["quantity", "product_price", "product_cost", "product_margin", "annual_income", "age", "revenue", "profit"]
@@ -108,28 +109,29 @@ def master_table(spark: SparkSession, root: str) -> DataFrame:
     return with_double_money(m.drop("occupation", "product_margin"))
 
 
-def _write_and_read(spark: SparkSession, root: str, df: DataFrame, name: str, partition_by: tuple[str, ...] = ()) -> DataFrame:
-    path = f"{work_dir(spark, 'tables', root)}/{name}"
-    write_table(df, path, partition_by=partition_by)
-    return spark.read.parquet(path).select(*df.columns)
+def _written(spark: SparkSession, root: str, name: str, beside: dict[str, DataFrame] | None = None, **table: DataFrame) -> DataFrame:
+    """Write one ``table``, and others ``beside`` it, as a new version; the table as it was written."""
+    (own, df), = table.items()
+    with new_version(spark, f"{work_dir(spark, 'tables', root)}/{name}") as folder:
+        for other, rows in {own: df, **(beside or {})}.items():
+            write_table(rows, f"{folder}/{other}")
+    return spark.read.schema(df.schema).parquet(f"{folder}/{own}")
 
 
 def clean_sales(spark: SparkSession, root: str) -> DataFrame:
-    """Write the cleaned sales (and the quarantine beside it), replacing earlier output."""
+    """Write the cleaned sales and, beside them, the quarantine."""
     star = _star(spark, root)
-    _write_and_read(spark, root, star.sales_quarantine, "sales_quarantine")
-    return _write_and_read(spark, root, star.sales, "clean_sales")
+    return _written(spark, root, "clean_sales", {"quarantine": star.sales_quarantine}, sales=star.sales)
 
 
 def clean_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Write the customer dimension and, beside it, rejected and repeated rows."""
     star = _star(spark, root)
-    _write_and_read(spark, root, star.customer_rejects, "customer_rejects")
-    _write_and_read(spark, root, star.customer_repeats, "customer_repeats")
-    return _write_and_read(spark, root, star.customers, "clean_customers")
+    return _written(spark, root, "clean_customers", {"rejected": star.customer_rejects, "repeated": star.customer_repeats}, customers=star.customers)
 
 
 def clean_products(spark: SparkSession, root: str) -> DataFrame:
-    return _write_and_read(spark, root, _star(spark, root).products, "clean_products")
+    return _written(spark, root, "clean_products", products=_star(spark, root).products)
 
 
 def product_hierarchy(spark: SparkSession, root: str) -> DataFrame:
@@ -148,8 +150,11 @@ def calendar_dim(spark: SparkSession, root: str) -> DataFrame:
 
 
 def split_invalid_customer_keys(spark: SparkSession, root: str) -> DataFrame:
-    """Valid and rejected customer rows side by side, each with its verdict."""
-    return key_validity(load_raw(spark, root).shoppers, "customer_key")
+    """Write valid and rejected customer rows as two tables; returns the verdict on each row."""
+    shoppers = load_raw(spark, root).shoppers
+    valid, rejected = split_invalid_keys(shoppers, "customer_key")
+    verdicts = key_validity(shoppers, "customer_key")
+    return _written(spark, root, "customer_keys", {"valid": valid, "rejected": rejected}, verdicts=verdicts)
 
 
 def parse_feed_dates(spark: SparkSession, root: str) -> DataFrame:
@@ -193,20 +198,18 @@ def build_star(spark: SparkSession, root: str) -> DataFrame:
         "repeated_customers": (star.customer_repeats, ()),
         "rejected_returns": (star.return_rejects, ()),
     }
-    base = work_dir(spark, "star", root)
-    rows = []
-    for name, (df, parts) in tables.items():
-        path = f"{base}/{name}"
-        write_table(df, path, partition_by=parts)
-        rows.append(spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows", F.lit(path).alias("path")))
-    return _union(rows)
+    with new_version(spark, work_dir(spark, "star", root)) as folder:
+        for name, (df, parts) in tables.items():
+            write_table(df, f"{folder}/{name}", partition_by=parts)
+    return _union([_row_count(spark.read.parquet(f"{folder}/{name}"), name, f"{folder}/{name}") for name in tables])
 
 
-def export_cleaned_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Write the six cleaned tables as header CSV folders, replacing earlier output."""
-    from ledgerline.sources import csv_ready, export_tables
-    from ledgerline.sources.files import CSV_TEXT
+def _row_count(table: DataFrame, name: str, path: str) -> DataFrame:
+    return table.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows", F.lit(path).alias("path"))
+
 
+def export_cleaned_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Write the six cleaned tables as header CSV folders, all in one new version."""
     star = _star(spark, root)
     tables = {
         "sales": star.sales,
@@ -216,9 +219,9 @@ def export_cleaned_tables(spark: SparkSession, root: str) -> DataFrame:
         "calendar": calendar_dim_op(star.calendar),
         "returns": star.returns,
     }
-    written = export_tables({k: csv_ready(v) for k, v in tables.items()}, work_dir(spark, "export", root), fmt="csv")
-    counts = [spark.read.options(**CSV_TEXT).option("multiLine", True).csv(path).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows", F.lit(path).alias("path")) for name, path in written]
-    return _union(counts)
+    with new_version(spark, work_dir(spark, "export", root)) as folder:
+        written = export_tables({k: csv_ready(v) for k, v in tables.items()}, folder, fmt="csv")
+    return _union([_row_count(spark.read.options(**CSV_TEXT).option("multiLine", True).csv(path), name, path) for name, path in written])
 
 
 def reload_cleaned_exports(spark: SparkSession, root: str) -> DataFrame:
@@ -236,12 +239,13 @@ def reload_cleaned_exports(spark: SparkSession, root: str) -> DataFrame:
         "cleaned_returns": star.returns,
         "master_sales_data": master_table(spark, root),
     }
-    folder, compared = work_dir(spark, "analysis_export", root), []
-    for name, table in tables.items():
-        write_exact_csv(table, f"{folder}/{name}")
-        found = changed_rows(table, read_exact_csv(spark, f"{folder}/{name}", table.schema))
-        compared.append(found.select(F.lit(name).alias("table_name"), "*"))
-    return _union(compared)
+    hashed = {}
+    with new_version(spark, work_dir(spark, "analysis_export", root)) as folder:
+        for name, table in tables.items():
+            table = materialize(table)
+            write_exact_csv(table, f"{folder}/{name}")
+            hashed[name] = row_hashes(table), row_hashes(read_exact_csv(spark, f"{folder}/{name}", table.schema))
+    return _union([changed_rows(*both).select(F.lit(name).alias("table_name"), "*") for name, both in hashed.items()])
 
 
 def register_views(spark: SparkSession, root: str) -> DataFrame:
@@ -638,9 +642,9 @@ def sales_cube(spark, root):
 
 
 def customer_mart(spark: SparkSession, root: str) -> DataFrame:
-    """Write one row per customer, buyers or not, replacing earlier output."""
+    """Write one row per customer, buyers or not."""
     star = _star(spark, root)
-    return _write_and_read(spark, root, marts.customer_mart(lines_with_lookups(star), star.customers), "customer_mart")
+    return _written(spark, root, "customer_mart", customers=marts.customer_mart(lines_with_lookups(star), star.customers))
 
 
 def basket_rules(spark: SparkSession, root: str, min_support: float = 0.0001, min_confidence: float = 0.05) -> DataFrame:

@@ -9,12 +9,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.operators.ordering import with_row_ids
-from ledgerline.operators.quality import changed_rows
+from ledgerline.operators.quality import changed_rows, row_hashes
 from ledgerline.plans import jobs, reports
 from ledgerline.plans.cleaning import clean_customers, clean_sales, repeated_customers
 from ledgerline.session import work_dir
 from ledgerline.sources import read_csv, read_table
 from ledgerline.sources.files import read_exact_csv, write_csv, write_exact_csv
+from ledgerline.sources.versions import latest_version, new_version
 
 
 def test_kept_repeated_and_rejected_customers_add_up(spark, odd_root):
@@ -50,8 +51,8 @@ def test_exact_csv_keeps_every_value(spark, scratch):
     write_exact_csv(table, f"{scratch}/exact")
     back = read_exact_csv(spark, f"{scratch}/exact", table.schema)
     assert Counter(map(tuple, back.collect())) == Counter(rows)
-    assert tuple(changed_rows(table, back).first()) == (17, 1 + 5 + 6, 0)
-    assert tuple(changed_rows(table, back.where("name is not null")).first()) == (14, 4, 3)
+    assert tuple(changed_rows(row_hashes(table), row_hashes(back)).first()) == (17, 1 + 5 + 6, 0)
+    assert tuple(changed_rows(row_hashes(table), row_hashes(back.where("name is not null"))).first()) == (14, 4, 3)
 
 
 def test_reloaded_exports_are_unchanged(spark, odd_root):
@@ -83,6 +84,34 @@ def test_written_tables_last_and_inputs_stay_apart(spark, small_root, odd_root):
     assert work_dir(spark.newSession(), "tables", small_root) == work_dir(spark, "tables", small_root + "/")
 
 
+@pytest.mark.parametrize("name", ["clean_products", "clean_sales", "build_star", "export_cleaned_tables", "split_invalid_customer_keys"])
+def test_a_result_outlasts_a_rerun(spark, small_root, name):
+    first = getattr(jobs, name)(spark, small_root)
+    again = getattr(jobs, name)(spark, small_root)
+    assert first.count() == again.count() > 0
+
+
+def test_a_failed_run_leaves_the_latest_version(spark, scratch):
+    with new_version(spark, scratch) as good:
+        spark.range(3).write.parquet(f"{good}/rows")
+    with pytest.raises(ValueError), new_version(spark, scratch) as bad:
+        spark.range(9).write.parquet(f"{bad}/rows")
+        raise ValueError
+    assert latest_version(spark, scratch) == good
+    with new_version(spark, scratch) as newest:
+        pass
+    assert latest_version(spark, scratch) == newest
+
+
+def test_valid_and_rejected_customers_are_stored_apart(spark, odd_root):
+    verdicts = jobs.split_invalid_customer_keys(spark, odd_root)
+    folder = latest_version(spark, f"{work_dir(spark, 'tables', odd_root)}/customer_keys")
+    valid, rejected = (spark.read.parquet(f"{folder}/{name}") for name in ("valid", "rejected"))
+    assert valid.count() == verdicts.where("is_valid").count() > 0 and rejected.count() == verdicts.where("not is_valid").count() > 0
+    assert valid.where("key_value is null or key_value <> cast(trim(customer_key) as bigint)").count() == 0
+    assert valid.count() + rejected.count() == read_table(spark, odd_root, "shoppers").count()
+
+
 def test_plan_attainment_covers_plans_and_sales(spark):
     sold = spark.createDataFrame([(dt.date(2021, 1, 5), 1, 1, 30.0), (dt.date(2021, 1, 9), 1, 1, 20.0), (dt.date(2021, 1, 9), 2, 1, 5.0)], "order_date date, territory_key long, category_key long, revenue double")
     plan = spark.createDataFrame([(dt.date(2021, 1, 1), 1, 1, 60.0), (dt.date(2021, 1, 31), 1, 1, 40.0), (dt.date(2021, 2, 1), 9, 1, None)], "target_month date, territory_key long, category_key long, target_revenue double")
