@@ -10,8 +10,6 @@ from ledgerline.operators.stats import (
     histogram,
     iqr_outliers,
     pearson,
-    quartiles,
-    value_counts,
 )
 
 __all__ = [
@@ -27,10 +25,8 @@ __all__ = [
     "null_report",
     "orphan_audit",
     "pearson",
-    "quartiles",
     "running_share",
     "table_profile",
     "tile_of",
     "tiles",
-    "value_counts",
 ]

@@ -1,11 +1,8 @@
 """Distribution statistics: quartiles, box plots, histograms, correlation.
 
-Exact quartiles use Spark's ``percentile`` (linear interpolation at position ``(n-1)p``,
-the same rule as pandas and NumPy).  To keep one very large group from meeting in one
-task, rows are first reduced to ``(group, value, weight)`` - map-side combined - and the
-percentile runs over weighted distinct values, so its memory follows the number of
-distinct values, not of rows.  For columns with unbounded distinct values use
-:func:`approx_quartiles`.
+Exact quartiles follow the same rule as pandas and NumPy (linear interpolation at position
+``(n-1)p``) and come from :mod:`ledgerline.operators.quantiles`, whose memory follows neither
+rows nor distinct values.  :func:`approx_quartiles` needs one pass only.
 """
 
 from __future__ import annotations
@@ -15,56 +12,36 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ledgerline.operators.quantiles import exact_quantiles
 from ledgerline.session import materialize
 
 _ALL = "_all"
 
 
-def value_counts(df: DataFrame, value: str, by: Sequence[str] = ()) -> DataFrame:
-    """``(by..., value, _w)``: the weight of each distinct non-null value per group.
-
-    The result (one row per distinct value) is read twice by the callers - once for the
-    quartiles, once against them - so it is written to the checkpoint folder once.
-    """
-    keys = list(by) or [F.lit(_ALL).alias(_ALL)]
-    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, F.col(value).cast("double").alias("_v")).agg(F.count(F.lit(1)).alias("_w"))
-    return materialize(counts)
-
-
-def _group_cols(by: Sequence[str]) -> list[str]:
-    return list(by) or [_ALL]
-
-
-def quartiles(counts: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Exact q1, median, q3 per group from :func:`value_counts` output."""
-    keys = _group_cols(by)
-    qs = F.percentile("_v", [0.25, 0.5, 0.75], F.col("_w"))
-    return counts.groupBy(*keys).agg(qs.alias("_q"), F.sum("_w").alias("_n")).select(
-        *keys, F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"), "_n"
-    )
+def _quartiles(df: DataFrame, value: str, by: Sequence[str], k: float) -> tuple[DataFrame, DataFrame, list[str]]:
+    """The values stored once, their quartiles with the fences ``k`` IQR beyond the box, and the group keys."""
+    keys = list(by) or [_ALL]
+    group = [F.col(c) for c in by] or [F.lit(0).alias(_ALL)]
+    rows = materialize(df.where(F.col(value).isNotNull()).select(*group, F.col(value).cast("double").alias("_v")))
+    found = exact_quantiles(rows, [0.25, 0.5, 0.75], keys)
+    found = found.select(*keys, "_n", *[F.col("_q")[i].alias(name) for i, name in enumerate(("q1", "median", "q3"))])
+    spread = k * (F.col("q3") - F.col("q1"))
+    return rows, found.withColumns({"lower_bound": F.col("q1") - spread, "upper_bound": F.col("q3") + spread}), keys
 
 
 def box_stats(df: DataFrame, value: str, by: Sequence[str] = (), k: float = 1.5) -> DataFrame:
     """Quartiles, whiskers and outlier count per group (one row when ``by`` is empty).
 
-    Whiskers are the most extreme values within ``k`` IQR of the box; outliers are the
-    values beyond them.  The per-group quartile table (one row per group) is broadcast
-    back onto the weighted values; ``by`` must therefore be a low-cardinality column.
+    Whiskers are the most extreme values within ``k`` IQR of the box; outliers are the values beyond
+    them.  The quartiles (one row per group) are broadcast to the values, so groups must be few.
     """
-    keys = _group_cols(by)
-    counts = value_counts(df, value, by)
-    q = quartiles(counts, by).withColumns({"_lo": F.col("q1") - k * (F.col("q3") - F.col("q1")), "_hi": F.col("q3") + k * (F.col("q3") - F.col("q1"))})
+    rows, found, keys = _quartiles(df, value, by, k)
     v = F.col("_v")
-    inside = (v >= F.col("_lo")) & (v <= F.col("_hi"))
-    out = counts.join(F.broadcast(q), keys).groupBy(*keys).agg(
-        F.first("q1").alias("q1"),
-        F.first("median").alias("median"),
-        F.first("q3").alias("q3"),
-        F.min(F.when(inside, v)).alias("whisker_low"),
-        F.max(F.when(inside, v)).alias("whisker_high"),
-        F.coalesce(F.sum(F.when(~inside, F.col("_w"))), F.lit(0)).cast("bigint").alias("outliers"),
+    inside = v.between(F.col("lower_bound"), F.col("upper_bound"))
+    edges = rows.join(F.broadcast(found), keys).groupBy(*keys).agg(
+        F.min(F.when(inside, v)).alias("whisker_low"), F.max(F.when(inside, v)).alias("whisker_high"), F.count_if(~inside).alias("outliers"),
     )
-    return out.drop(_ALL) if not by else out
+    return found.join(edges, keys).select(*by, "q1", "median", "q3", "whisker_low", "whisker_high", "outliers")
 
 
 def iqr_outliers(df: DataFrame, value: str, k: float = 1.5) -> DataFrame:
@@ -72,24 +49,11 @@ def iqr_outliers(df: DataFrame, value: str, k: float = 1.5) -> DataFrame:
 
     Outliers lie strictly outside the fences.  Rows are reported on, never dropped.
     """
-    counts = value_counts(df, value)
-    q = quartiles(counts).withColumns({"lower_bound": F.col("q1") - k * (F.col("q3") - F.col("q1")), "upper_bound": F.col("q3") + k * (F.col("q3") - F.col("q1"))})
-    v = F.col("_v")
-    outside = (v < F.col("lower_bound")) | (v > F.col("upper_bound"))
-    return (
-        counts.join(F.broadcast(q), _ALL)
-        .groupBy(_ALL)
-        .agg(
-            F.first("q1").alias("q1"),
-            F.first("q3").alias("q3"),
-            F.first("lower_bound").alias("lower_bound"),
-            F.first("upper_bound").alias("upper_bound"),
-            F.coalesce(F.sum(F.when(outside, F.col("_w"))), F.lit(0)).cast("bigint").alias("outliers"),
-            F.first("_n").alias("_n"),
-        )
-        .withColumn("outlier_pct", F.round(F.try_divide(F.col("outliers").cast("double"), F.col("_n").cast("double")) * 100, 2))
-        .drop(_ALL, "_n")
-    )
+    rows, found, keys = _quartiles(df, value, (), k)
+    outside = ~F.col("_v").between(F.col("lower_bound"), F.col("upper_bound"))
+    outliers = rows.join(F.broadcast(found), keys).groupBy(*keys).agg(F.count_if(outside).alias("outliers"))
+    share = F.round(F.try_divide(F.col("outliers").cast("double"), F.col("_n").cast("double")) * 100, 2)
+    return found.join(outliers, keys).select("q1", "q3", "lower_bound", "upper_bound", "outliers", share.alias("outlier_pct"))
 
 
 def describe(df: DataFrame, value: str) -> DataFrame:
@@ -140,29 +104,36 @@ def pearson(x: Column | str, y: Column | str) -> Column:
 
 
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Long table ``(column_a, column_b, corr)`` for every ordered pair, in one pass.
+    """Long table ``(column_a, column_b, corr)`` for every ordered pair of ``columns``.
 
-    Each row is stacked into one ``(a, b, x, y)`` row per unordered pair and a single
-    grouped Pearson aggregate runs over the stack (combined map-side: each task ships one
-    partial state per pair).  The matrix is symmetric, so the mirrored pairs are copies.
+    Each pair counts the rows where both are there; the result is NULL if there are fewer than two
+    of them or one side is constant.  Rows are summed up by which columns they lack: within such a
+    group, one sum for each column and one for each product of two serve all pairs, and groups add up.
+    Values are taken from the column's mean, so that large ones don't drown their differences.
     """
-    cols = list(columns)
-    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
-    stacked = df.select(
-        F.inline(
-            F.array(
-                *[
-                    F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"), F.col(a).cast("double").alias("_x"), F.col(b).cast("double").alias("_y"))
-                    for a, b in pairs
-                ]
-            )
-        )
+    n = range(len(columns))
+    pairs = [(i, j) for i in n for j in n if i <= j]
+    rows = materialize(df.select(*[F.col(c).cast("double").alias(f"c{i}") for i, c in enumerate(columns)]))
+    means = rows.agg(*[F.coalesce(F.avg(f"c{i}"), F.lit(0.0)).alias(f"m{i}") for i in n]).first()
+    rows = rows.select(*[(F.col(f"c{i}") - F.lit(means[i])).alias(f"c{i}") for i in n])
+    lacking = [F.col(f"c{i}").isNull().alias(f"no{i}") for i in n]
+    sums = [F.sum(f"c{i}").alias(f"s{i}") for i in n] + [F.sum(F.col(f"c{i}") * F.col(f"c{j}")).alias(f"p{i}_{j}") for i, j in pairs]
+    ends = [side(f"c{i}").alias(f"{name}{i}") for i in n for side, name in ((F.min, "low"), (F.max, "high"))]
+    groups = rows.groupBy(*lacking).agg(F.count(F.lit(1)).alias("n"), *sums, *ends)
+
+    part = lambda i, j: F.struct(
+        F.lit(columns[i]).alias("a"), F.lit(columns[j]).alias("b"), F.col(f"s{i}").alias("sa"), F.col(f"s{j}").alias("sb"), F.col(f"p{i}_{i}").alias("aa"), F.col(f"p{j}_{j}").alias("bb"),
+        F.col(f"p{i}_{j}").alias("ab"), *[F.col(f"{end}{k}").alias(f"{end}_{side}") for k, side in ((i, "a"), (j, "b")) for end in ("low", "high")],
     )
-    half = stacked.groupBy("column_a", "column_b").agg(pearson("_x", "_y").alias("corr"))
-    mirrored = half.where(F.col("column_a") != F.col("column_b")).select(
-        F.col("column_b").alias("column_a"), F.col("column_a").alias("column_b"), "corr"
+    total = groups.select("n", F.inline(F.array(*[part(i, j) for i, j in pairs]))).where("ab is not null").groupBy("a", "b").agg(
+        *[F.sum(c).alias(c) for c in ("n", "sa", "sb", "aa", "bb", "ab")], ((F.min("low_a") < F.max("high_a")) & (F.min("low_b") < F.max("high_b"))).alias("varies")
     )
-    return half.unionByName(mirrored)
+    corr = F.expr("(ab - sa * sb / n) / sqrt((aa - sa * sa / n) * (bb - sb * sb / n))")
+    corr = F.when(F.col("varies"), F.when(F.col("a") == F.col("b"), 1.0).otherwise(F.greatest(F.lit(-1.0), F.least(F.lit(1.0), corr))))
+    every = df.sparkSession.createDataFrame([(columns[i], columns[j]) for i, j in pairs], "a string, b string")
+    half = every.join(total.select("a", "b", corr.alias("corr")), ["a", "b"], "left")
+    both = half.unionAll(half.where("a <> b").select("b", "a", "corr"))
+    return both.toDF("column_a", "column_b", "corr")
 
 
 def approx_quartiles(df: DataFrame, value: str, by: Sequence[str], accuracy: int = 10000) -> DataFrame:
