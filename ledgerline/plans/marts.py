@@ -6,12 +6,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from itertools import combinations
+
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.plans.customers import customer_totals
-from ledgerline.plans.reports import customers, msum, orders, rfm_segments, units
+from ledgerline.plans.reports import msum, rfm_segments
 from ledgerline.session import materialize
 
 CUBE_DIMENSIONS = ["year", "country", "category_name", "income_band"]
@@ -22,15 +25,30 @@ def sales_cube(sold: DataFrame) -> DataFrame:
 
     ``level`` names the dimensions of a row, so a customer without income band is told from a
     subtotal over all bands.  ``sold`` also needs ``order_number``.
+
+    Sums are taken for the finest cells first.  Orders and customers don't add up over cells, so each
+    is reduced to the set of cells that it touches, and equal sets are counted together.  Only cells
+    and distinct sets are then repeated for the levels, never the sales.
     """
-    names = [F.when(F.grouping(d) == 0, F.lit(d)) for d in CUBE_DIMENSIONS]
-    cube = sold.cube(*CUBE_DIMENSIONS).agg(
-        F.concat_ws(",", *names).alias("level"),
-        msum("revenue", "revenue"), msum("profit", "profit"), units("quantity", "units"), orders("orders"), customers("customers"),
+    cell = F.struct(*CUBE_DIMENSIONS)
+    sums = sold.groupBy(cell.alias("cell")).agg(*[F.sum(c).alias(c) for c in ("revenue", "profit", "quantity")])
+    parts = [_at_all_levels(sums.withColumn("cells", F.array("cell")), "revenue", "profit", "quantity")]
+    for key, name in (("order_number", "orders"), ("customer_key", "customers")):
+        touched = sold.where(F.col(key).isNotNull()).groupBy(key).agg(F.sort_array(F.collect_set(cell)).alias("cells"))
+        parts.append(_at_all_levels(touched.groupBy("cells").agg(F.count(F.lit(1)).alias(name)), name))
+    found = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    total = lambda name: F.coalesce(F.sum(name), F.lit(0)).cast("bigint")
+    return found.groupBy("level", *CUBE_DIMENSIONS).agg(
+        msum("revenue", "revenue"), msum("profit", "profit"), total("quantity").alias("units"), total("orders").alias("orders"), total("customers").alias("customers"),
     )
-    level = F.when(F.col("level") == "", "all").otherwise(F.col("level"))
-    # Spark adds an empty total to a cube without rows.
-    return cube.where("orders > 0").select(level.alias("level"), *CUBE_DIMENSIONS, "revenue", "profit", "units", "orders", "customers")
+
+
+def _at_all_levels(rows: DataFrame, *measures: str) -> DataFrame:
+    """Sums of ``measures`` for each level and cell; a row of ``rows`` counts once in each cell that its ``cells`` lead to."""
+    levels = [c for size in range(len(CUBE_DIMENSIONS) + 1) for c in combinations(CUBE_DIMENSIONS, size)]
+    coarser = lambda level: F.transform("cells", lambda c: F.struct(F.lit(",".join(level) or "all").alias("level"), *[(c[d] if d in level else F.when(F.lit(False), c[d])).alias(d) for d in CUBE_DIMENSIONS]))
+    cells = F.flatten(F.array(*[F.array_distinct(coarser(level)) for level in levels]))
+    return rows.select(*measures, F.inline(cells)).groupBy("level", *CUBE_DIMENSIONS).agg(*[F.sum(m).alias(m) for m in measures])
 
 
 def customer_mart(lines: DataFrame, customers_dim: DataFrame) -> DataFrame:

@@ -23,6 +23,24 @@ def test_cube_tells_a_missing_band_from_a_subtotal(spark):
     assert marts.sales_cube(sold.limit(0)).count() == 0
 
 
+def test_cube_matches_all_subsets_line_by_line(spark):
+    """Made-up sales of few orders and customers over many cells, one customer with half of them."""
+    rows = [(0 if i % 2 else i % 7, f"o{i % 23}", 2020 + i % 3, "FG"[i % 2], ["Bikes", "Caps", None][i % 5 % 3], [None, "Mid"][i % 4 // 2], i % 3, float(i), 1.0) for i in range(300)]
+    columns = ["customer_key", "order_number", *marts.CUBE_DIMENSIONS, "quantity", "revenue", "profit"]
+    sold = spark.createDataFrame(rows, "customer_key long, order_number string, year int, country string, category_name string, income_band string, quantity long, revenue double, profit double")
+    expected = {}
+    for size in range(5):
+        for level in combinations(marts.CUBE_DIMENSIONS, size):
+            for r in (dict(zip(columns, row)) for row in rows):
+                cell = expected.setdefault((",".join(level) or "all", *[r[d] if d in level else None for d in marts.CUBE_DIMENSIONS]), [0, 0, 0, set(), set()])
+                for i, c in enumerate(("revenue", "profit", "quantity")):
+                    cell[i] += r[c]
+                cell[3].add(r["order_number"])
+                cell[4].add(r["customer_key"])
+    found = {tuple(r)[:5]: tuple(r)[5:] for r in marts.sales_cube(sold.repartition(3)).collect()}
+    assert found == {key: (*sums, len(orders), len(customers)) for key, (*sums, orders, customers) in expected.items()}
+
+
 def test_each_cube_level_adds_up(spark, odd_root):
     levels = jobs.sales_cube(spark, odd_root).groupBy("level").agg(F.sum("revenue").alias("revenue"), F.sum("units").alias("units")).collect()
     total = jobs.kpi_summary(spark, odd_root).first()
