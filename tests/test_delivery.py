@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections import Counter
+from glob import glob
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from ledgerline.plans import jobs, reports
 from ledgerline.plans.cleaning import clean_customers, clean_sales, repeated_customers
 from ledgerline.session import work_dir
 from ledgerline.sources import read_csv, read_table
-from ledgerline.sources.files import read_exact_csv, write_csv, write_exact_csv
+from ledgerline.sources.files import consolidate_files, read_exact_csv, write_csv, write_exact_csv
 from ledgerline.sources.versions import latest_version, new_version
 
 
@@ -55,6 +56,16 @@ def test_exact_csv_keeps_every_value(spark, scratch):
     assert tuple(changed_rows(row_hashes(table), row_hashes(back.where("name is not null"))).first()) == (14, 4, 3)
 
 
+def test_exports_split_by_file_come_back_whole(spark, scratch):
+    """Made-up lines: names of files that no folder could have, NULL and empty ones among them."""
+    rows = [(f, t, i) for i, f in enumerate(["a/b=c.csv", "", None, "2021", "é %20"]) for t in (None, "", " x ", "\\N") for _ in range(2)]
+    table = spark.createDataFrame(rows, "feed string, name string, n int")
+    write_exact_csv(table.repartition(3), f"{scratch}/exports", by="feed")
+    assert len(glob(f"{scratch}/exports/file=*")) == 5
+    assert consolidate_files(spark, [f"{scratch}/exports/file=*"], f"{scratch}/all", table.schema, "exact csv").first().rows_written == len(rows)
+    assert Counter(map(tuple, spark.read.parquet(f"{scratch}/all").collect())) == Counter(rows)
+
+
 def test_reloaded_exports_are_unchanged(spark, odd_root):
     found = {r.table_name: r for r in jobs.reload_cleaned_exports(spark, odd_root).collect()}
     assert len(found) == 6 and all(r.changed_rows == 0 for r in found.values())
