@@ -30,7 +30,7 @@ from ledgerline.operators import (
 )
 from ledgerline.operators.ordering import with_row_ids
 from ledgerline.operators.quality import changed_rows, row_hashes
-from ledgerline.plans import marts, reports
+from ledgerline.plans import forecast, marts, reports
 from ledgerline.plans.cleaning import (
     CUSTOMER_FILL_VALUES,
     calendar_dim as calendar_dim_op,
@@ -634,6 +634,10 @@ def abc_summary(spark, root):
     return reports.abc_summary(_sold(spark, root, "product_name"))
 
 
+def revenue_forecast(spark, root, months=6):
+    return forecast.revenue_forecast(_sold(spark, root, "order_date", "category_name"), months)
+
+
 # ---------------------------------------------------------------- tables for dashboards
 
 

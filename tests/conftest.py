@@ -45,6 +45,11 @@ def medium_root() -> str:
     return str(data_root() / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def large_root() -> str:
+    return str(data_root() / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_root() -> str:
     """The copy of the tables with nulls, repeated rows and repeated keys, beside sf0.001."""
