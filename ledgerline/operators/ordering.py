@@ -112,6 +112,14 @@ def tiles(df: DataFrame, order: Sequence[Column], k: int, tile_col: str = "tile"
     return ranked.withColumn(tile_col, tile_of(F.col("_pos"), F.col("_total"), k)).drop("_pos", "_total")
 
 
+def tiles_within(df: DataFrame, group: str, order: Sequence[Column], k: int, tile_col: str = "tile", partitions: int | None = None) -> DataFrame:
+    """:func:`tiles` for each value of ``group``, of which there are few; a group may hold most rows."""
+    ranked = materialize(global_positions(df, [F.col(group).asc(), *order], position_col="_pos", partitions=partitions))
+    groups = ranked.groupBy(group).agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_total"))
+    tiled = ranked.join(F.broadcast(groups), group).withColumn(tile_col, tile_of(F.col("_pos") - F.col("_first") + 1, F.col("_total"), k))
+    return tiled.drop("_pos", "_first", "_total")
+
+
 def running_share(
     df: DataFrame,
     value: str,

@@ -30,7 +30,7 @@ from ledgerline.operators import (
 )
 from ledgerline.operators.ordering import with_row_ids
 from ledgerline.operators.quality import changed_rows, row_hashes
-from ledgerline.plans import forecast, marts, reports
+from ledgerline.plans import accounts, forecast, loyalty, marts, reports
 from ledgerline.plans.cleaning import (
     CUSTOMER_FILL_VALUES,
     calendar_dim as calendar_dim_op,
@@ -49,6 +49,7 @@ from ledgerline.plans.star import (
     master_by_customer,
     master_lines,
     per_known_customer,
+    returns_with_lookups,
     star_from_raw,
     with_double_money,
 )
@@ -638,6 +639,30 @@ def revenue_forecast(spark, root, months=6):
     return forecast.revenue_forecast(_sold(spark, root, "order_date", "category_name"), months)
 
 
+def net_sales(spark, root):
+    star = _star(spark, root)
+    calendar = star.calendar.select(F.col("cal_date").alias("return_date"))
+    returned = returns_with_lookups(star).join(calendar, "return_date", "left_semi")
+    return accounts.net_sales(known_customer_sales(star, "order_date", "territory_key", "category_key"), returned, star.territories, star.categories)
+
+
+def revenue_bridge(spark, root):
+    return accounts.revenue_bridge(_sold(spark, root, "order_date", "category_name"))
+
+
+def sales_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Write the lines that no report shows, and account for all lines of the feed."""
+    raw = load_raw(spark, root)
+    outcomes = materialize(accounts.line_outcomes(raw.order_lines, star_from_raw(raw)))
+    _written(spark, root, "unreported_sales", lines=accounts.unreported_lines(outcomes))
+    return accounts.sales_reconciliation(outcomes)
+
+
+def rfm_history(spark: SparkSession, root: str) -> DataFrame:
+    """Write every customer's segment at the end of each quarter."""
+    return _written(spark, root, "rfm_history", history=loyalty.rfm_history(per_known_customer(_star(spark, root), loyalty.quarterly_activity)))
+
+
 # ---------------------------------------------------------------- tables for dashboards
 
 

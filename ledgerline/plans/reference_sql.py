@@ -12,6 +12,8 @@ zero on the decimal form of the value.
 
 from __future__ import annotations
 
+RAW_LINE = ["order_number", "line_item", "order_date", "stock_date", "product_key", "customer_key", "territory_key", "quantity", "feed"]
+
 
 def _parse_date(c: str) -> str:
     return (
@@ -839,6 +841,73 @@ STREAMING_SALES_INGEST_SQL = CLEAN_SALES_SQL
 CONSOLIDATE_SALES_FILES_SQL = "select count(*) as rows_written from order_lines"
 
 # Statement per report name, for the test suite.
+NET_SALES_SQL = BASE + """
+, gross as (
+  select strftime(order_date, '%Y-%m') as month, region, category_name, sum(revenue) as rev, sum(profit) as prof from e group by all
+), back as (
+  select strftime(r.return_date, '%Y-%m') as month, r.region, r.category_name, sum(r.returned_value) as rev,
+         sum(r.return_quantity * (cast(c.product_price as decimal(18,4)) - cast(c.product_cost as decimal(18,4)))) as prof
+  from r join calendar_days d on r.return_date = d.cal_date join catalog c on r.product_key = c.product_key group by all
+)
+select month, t.territory_key, k.category_key, region, category_name,
+       cast(coalesce(g.rev, 0) as double) as gross_revenue, cast(coalesce(b.rev, 0) as double) as returned_revenue,
+       cast(coalesce(g.rev, 0) - coalesce(b.rev, 0) as double) as net_revenue, cast(coalesce(g.prof, 0) as double) as gross_profit,
+       cast(coalesce(b.prof, 0) as double) as returned_profit, cast(coalesce(g.prof, 0) - coalesce(b.prof, 0) as double) as net_profit
+from gross g full join back b using (month, region, category_name)
+join sales_areas t on t.area_name = region join product_cats k using (category_name)
+"""
+
+REVENUE_BRIDGE_SQL = BASE + """
+, ends as (select max(order_date) as d, date_trunc('year', max(order_date)) as start from e),
+dated as (
+  select e.*, order_date >= start as cur, order_date between start - interval 1 year and d - interval 1 year as prev, order_date < start as before
+  from e, ends
+), kinds as (
+  select customer_key, case when bool_or(cur) and bool_or(prev) then 'kept' when bool_or(prev) then 'lost'
+                            when bool_or(before) then 'returning' else 'new' end as customer_group
+  from dated group by customer_key
+)
+select category_name, customer_group, count(distinct customer_key) as customers,
+       coalesce(cast(sum(revenue) filter (prev) as double), 0) as previous_revenue, coalesce(cast(sum(revenue) filter (cur) as double), 0) as current_revenue,
+       cast(coalesce(sum(revenue) filter (cur), 0) - coalesce(sum(revenue) filter (prev), 0) as double) as change
+from dated join kinds using (customer_key) where cur or prev group by all
+"""
+
+SALES_RECONCILIATION_SQL = BASE + f"""
+, numbered as (select *, {_parse_date('order_date')} as day, row_number() over (partition by {', '.join(RAW_LINE)}) > 1 as again from order_lines),
+judged as (
+  select n.feed, n.quantity, n.again, coalesce(n.quantity * {_money('c.product_price')}, 0) as rev,
+         case when n.day is null then 'bad_date' when n.quantity is null then 'no_quantity'
+              when n.customer_key not in (select customer_key from clean_customers) then 'unknown_customer' when c.product_key is null then 'unknown_product'
+              when k.category_key is null then 'no_category' when n.territory_key not in (select territory_key from sales_areas) then 'unknown_territory'
+              when n.day not in (select cal_date from calendar_days) then 'outside_calendar' else 'reported' end as outcome
+  from numbered n left join catalog c using (product_key) left join product_subcats s using (subcategory_key) left join product_cats k on k.category_key = s.category_key
+)
+select feed, outcome, count(*) as lines, cast(coalesce(sum(quantity), 0) as bigint) as units, cast(sum(rev) as double) as revenue,
+       count(*) filter (again) as repeated_lines, coalesce(cast(sum(rev) filter (again) as double), 0) as repeated_revenue
+from judged group by all
+"""
+
+RFM_HISTORY_SQL = BASE + """
+, quarters as (
+  select cast(unnest(generate_series(date_trunc('quarter', min(order_date)), date_trunc('quarter', max(order_date)), interval 3 month)) + interval 3 month - interval 1 day as date) as q from e
+), known as (
+  select q, customer_key, datediff('day', max(order_date), max(max(order_date)) over (partition by q)) as recency, count(distinct order_number) as frequency,
+         sum(revenue) as monetary, coalesce(sum(revenue) filter (date_trunc('quarter', order_date) = date_trunc('quarter', q)), 0) as own
+  from quarters join e on order_date <= q group by q, customer_key
+), scored as (
+  select *, 6 - ntile(5) over (partition by q order by recency, customer_key) as r, 6 - ntile(5) over (partition by q order by frequency desc, customer_key) as f,
+         6 - ntile(5) over (partition by q order by monetary desc, customer_key) as m
+  from known
+), named as (
+  select *, case when r >= 4 and f >= 4 and m >= 4 then 'Champions' when r >= 3 and f >= 3 then 'Loyal Customers' when r <= 2 and f >= 3 then 'At Risk'
+                 when r <= 2 and f <= 2 then 'Lost' else 'Potential Loyalist' end as rfm_segment
+  from scored
+)
+select q as quarter_end, customer_key, rfm_segment, lag(rfm_segment) over (partition by customer_key order by q) as previous_segment, cast(own as double) as quarter_revenue
+from named
+"""
+
 REFERENCE_SQL = {
     "sales_enriched": SALES_ENRICHED_SQL,
     "returns_enriched": RETURNS_ENRICHED_SQL,
@@ -924,4 +993,8 @@ REFERENCE_SQL = {
     "return_rate_by_territory": RETURN_RATE_BY_TERRITORY_SQL,
     "order_size_distribution": ORDER_SIZE_DISTRIBUTION_SQL,
     "cohort_repeat_revenue": COHORT_REPEAT_REVENUE_SQL,
+    "net_sales": NET_SALES_SQL,
+    "revenue_bridge": REVENUE_BRIDGE_SQL,
+    "sales_reconciliation": SALES_RECONCILIATION_SQL,
+    "rfm_history": RFM_HISTORY_SQL,
 }

@@ -233,19 +233,23 @@ def master_table(star: Star) -> DataFrame:
     return master_lines(star).join(customers, "customer_key", "left").select(*MASTER_COLUMNS, "occupation", "product_margin")
 
 
-def returns_enriched(star: Star) -> DataFrame:
-    """R: cleaned returns that find product, subcategory, category and territory."""
-    catalog = star.catalog.select("product_key", "subcategory_key", "product_name", "product_price")
+def returns_with_lookups(star: Star) -> DataFrame:
+    """Cleaned returns that find product, subcategory, category and territory, valued at list price."""
+    catalog = star.catalog.select("product_key", "subcategory_key", "product_name", "product_price", "product_cost")
     return (
         star.returns.join(catalog, "product_key")
         .join(star.subcategories.select("subcategory_key", "subcategory_name", "category_key"), "subcategory_key")
         .join(star.categories.select("category_key", "category_name"), "category_key")
         .join(_territory(star).drop("continent"), "territory_key")
         .withColumn("returned_value", F.col("return_quantity") * money("product_price"))
-        .select(*R_COLUMNS)
     )
 
 
+def returns_enriched(star: Star) -> DataFrame:
+    """R: the returns with their published columns."""
+    return returns_with_lookups(star).select(*R_COLUMNS)
+
+
 def with_double_money(df: DataFrame) -> DataFrame:
     """Cast the exact money columns of a wide table to double for publishing."""
     return df.withColumns({c: F.col(c).cast("double") for c in MONEY_COLUMNS if c in df.columns})

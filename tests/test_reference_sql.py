@@ -23,7 +23,7 @@ def test_matches_reference_sql(spark, small_root, small_duck, name):
     assert diff_frames(result, expected) == []
 
 
-@pytest.mark.parametrize("name", ["sales_enriched", "master_table", "clean_customers", "rfm_scores", "pareto", "abc_summary", "basket_pairs", "days_to_repeat", "box_stats_by_group", "null_report", "cohort_repeat_revenue", "order_size_distribution"])
+@pytest.mark.parametrize("name", ["sales_enriched", "master_table", "clean_customers", "rfm_scores", "pareto", "abc_summary", "basket_pairs", "days_to_repeat", "box_stats_by_group", "null_report", "cohort_repeat_revenue", "order_size_distribution", "net_sales", "revenue_bridge", "sales_reconciliation", "rfm_history"])
 def test_matches_reference_sql_on_odd_rows(spark, odd_root, name):
     """The copy with nulls, repeated rows and repeated customer keys."""
     result = getattr(jobs, name)(spark, odd_root).toPandas()
