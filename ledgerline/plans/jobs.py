@@ -8,6 +8,7 @@ writes a new version; results of earlier runs stay readable.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -663,6 +664,13 @@ def rfm_history(spark: SparkSession, root: str) -> DataFrame:
     return _written(spark, root, "rfm_history", history=loyalty.rfm_history(per_known_customer(_star(spark, root), loyalty.quarterly_activity)))
 
 
+def repeat_purchase_scores(spark: SparkSession, root: str, as_of: dt.date | None = None) -> DataFrame:
+    """Write how likely each customer is to order again and, beside it, the quality of the guess."""
+    bought = per_known_customer(_star(spark, root), loyalty.purchases)
+    scores, quality = loyalty.repeat_purchase_scores(bought, as_of)
+    return _written(spark, root, "repeat_purchase_scores", {"quality": quality}, scores=scores)
+
+
 # ---------------------------------------------------------------- tables for dashboards
 
 
