@@ -37,6 +37,7 @@ from ledgerline.plans.cleaning import (
     calendar_dim as calendar_dim_op,
     clean_products as clean_products_op,
     key_validity,
+    product_columns,
     product_hierarchy as hierarchy_op,
     split_invalid_keys,
 )
@@ -671,6 +672,12 @@ def repeat_purchase_scores(spark: SparkSession, root: str, as_of: dt.date | None
     return _written(spark, root, "repeat_purchase_scores", {"quality": quality}, scores=scores)
 
 
+def product_recommendations(spark, root, k=10):
+    star = _star(spark, root)
+    bought = known_customer_sales(star, "product_key").select("customer_key", "product_key")
+    return loyalty.product_recommendations(bought, product_columns(star.catalog).select("product_key", "product_name"), k)
+
+
 # ---------------------------------------------------------------- tables for dashboards
 
 

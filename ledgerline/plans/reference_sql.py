@@ -908,6 +908,18 @@ select q as quarter_end, customer_key, rfm_segment, lag(rfm_segment) over (parti
 from named
 """
 
+PRODUCT_RECOMMENDATIONS_SQL = BASE + """
+, bought as (select distinct customer_key, product_key, product_name from e),
+buyers as (select product_key, product_name, count(*) as n from bought group by all),
+near as (
+  select a.product_key as a, b.product_key as b, count(*) / sqrt(any_value(x.n) * any_value(y.n)) as s
+  from bought a join bought b using (customer_key) join buyers x on x.product_key = a.product_key join buyers y on y.product_key = b.product_key
+  where a.product_key <> b.product_key group by all
+), scored as (select customer_key, b as product_key, round(sum(s), 9) as score from bought join near on product_key = a group by all)
+select customer_key, cast(row_number() over (partition by customer_key order by score desc, product_key) as integer) as rank, product_key, product_name, score
+from scored join buyers using (product_key) anti join bought using (customer_key, product_key) where score > 0 qualify rank <= 10
+"""
+
 REFERENCE_SQL = {
     "sales_enriched": SALES_ENRICHED_SQL,
     "returns_enriched": RETURNS_ENRICHED_SQL,
@@ -997,4 +1009,5 @@ REFERENCE_SQL = {
     "revenue_bridge": REVENUE_BRIDGE_SQL,
     "sales_reconciliation": SALES_RECONCILIATION_SQL,
     "rfm_history": RFM_HISTORY_SQL,
+    "product_recommendations": PRODUCT_RECOMMENDATIONS_SQL,
 }
