@@ -7,14 +7,14 @@ bin counts are shuffled, so no task holds the values of a group, however many di
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
+from math import ceil, floor
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.session import materialize
-
-BINS = 1_024
+BINS = 8_192
 
 
 def _bin(value: Column, low: Column, high: Column) -> Column:
@@ -23,25 +23,17 @@ def _bin(value: Column, low: Column, high: Column) -> Column:
     return F.when(value == low, 0).when(value == high, BINS - 1).otherwise(F.least(F.floor(share * BINS), F.lit(BINS - 1)).cast("int"))
 
 
-def _at_ranks(rows: DataFrame, ranks: DataFrame, keys: list[str]) -> DataFrame:
-    """``ranks`` (keys, target, rank, low, high) with ``low`` = ``high`` = the value at each 0-based rank.
-
-    There is a row for each group and target, few enough to be broadcast to all rows of ``rows``.
-    """
-    while not ranks.where("low < high").isEmpty():
-        open_ = ranks.where("low < high").groupBy(*keys).agg(F.collect_list(F.struct("target", "low", "high")).alias("targets"))
-        value = F.col("_v")
-        inside = F.filter("targets", lambda t: (value >= t["low"]) & (value <= t["high"]))
-        binned = F.transform(inside, lambda t: F.struct(t["target"].alias("target"), _bin(value, t["low"], t["high"]).alias("bin")))
-        counted = rows.join(F.broadcast(open_), keys).select(*keys, "_v", F.inline(binned)).groupBy(*keys, "target", "bin").agg(
-            F.count(F.lit(1)).alias("n"), F.min("_v").alias("bin_low"), F.max("_v").alias("bin_high")
-        )
-        upto = F.sum("n").over(Window.partitionBy(*keys, "target").orderBy("bin"))
-        found = counted.withColumn("before", upto - F.col("n")).join(ranks.select(*keys, "target", "rank"), [*keys, "target"])
-        found = found.where((F.col("before") <= F.col("rank")) & (F.col("rank") < F.col("before") + F.col("n")))
-        found = found.select(*keys, "target", (F.col("rank") - F.col("before")).alias("rank"), F.col("bin_low").alias("low"), F.col("bin_high").alias("high"))
-        ranks = materialize(ranks.where("low = high").unionByName(found))
-    return ranks
+def _narrowed(rows: DataFrame, ranges: DataFrame, keys: list[str]) -> DataFrame:
+    """The bins that hold the ``ranks`` of ``ranges`` (keys, ranges), with their ends and the rows before them."""
+    value = F.col("_v")
+    inside = F.filter("ranges", lambda r: (value >= r["low"]) & (value <= r["high"]))
+    binned = F.transform(inside, lambda r: F.struct(r["low"].alias("low"), r["high"].alias("high"), r["ranks"].alias("ranks"), _bin(value, r["low"], r["high"]).alias("bin")))
+    counted = rows.join(F.broadcast(ranges), keys).select(*keys, "_v", F.inline(binned)).groupBy(*keys, "low", "high", "bin").agg(
+        F.count(F.lit(1)).alias("n"), F.min("_v").alias("bin_low"), F.max("_v").alias("bin_high"), F.first("ranks").alias("ranks")
+    )
+    upto = F.sum("n").over(Window.partitionBy(*keys, "low", "high").orderBy("bin"))
+    placed = counted.withColumn("before", upto - F.col("n"))
+    return placed.where(F.exists("ranks", lambda r: (r >= F.col("before")) & (r < F.col("before") + F.col("n"))))
 
 
 def exact_quantiles(rows: DataFrame, shares: Sequence[float], by: Sequence[str]) -> DataFrame:
@@ -49,15 +41,37 @@ def exact_quantiles(rows: DataFrame, shares: Sequence[float], by: Sequence[str])
 
     A share ``p`` stands for position ``(n - 1) p`` among the sorted values, interpolated between
     neighbours.  ``rows`` is read once a pass, three or four times for most data, so store it before.
-    Groups are few; NULL keys are not among them, nor are NULL values and NaN.
+    Groups are few: the driver holds two ranges for each of them and share.  NULL keys are not among
+    them, nor are NULL values and NaN.
     """
-    keys = list(by)
-    rows = rows.where(F.col("_v").isNotNull() & ~F.isnan("_v"))
-    span = materialize(rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"), F.min("_v").alias("low"), F.max("_v").alias("high")))
-    position = lambda p: (F.col("_n") - 1) * F.lit(float(p))
-    targets = [F.struct(F.lit(2 * i + up).alias("target"), (F.ceil if up else F.floor)(position(p)).alias("rank")) for i, p in enumerate(shares) for up in (0, 1)]
-    found = _at_ranks(rows, span.select(*keys, "low", "high", F.inline(F.array(*targets))), keys)
-    values = found.groupBy(*keys).agg(F.map_from_entries(F.collect_list(F.struct("target", "low"))).alias("at"))
-    part = lambda p: position(p) - F.floor(position(p))
-    between = [F.when(F.col("at")[2 * i] == F.col("at")[2 * i + 1], F.col("at")[2 * i]).otherwise(F.col("at")[2 * i] * (1 - part(p)) + F.col("at")[2 * i + 1] * part(p)) for i, p in enumerate(shares)]
-    return span.join(values, keys).select(*keys, "_n", F.array(*between).alias("_q"))
+    keys, spark = list(by), rows.sparkSession
+    fields = ", ".join(f"`{name}` {kind}" for name, kind in rows.select(*keys).dtypes)
+    rows = rows.where(F.col("_v").isNotNull() & ~F.isnan("_v")).dropna(subset=keys)
+    spans = rows.groupBy(*keys).agg(F.count(F.lit(1)), F.min("_v"), F.max("_v")).collect()
+    sizes = {tuple(r[: len(keys)]): r[len(keys)] for r in spans}
+    # (group, rank) leads to the range that holds it and to its rank among the rows of that range.
+    at = {}
+    for r in spans:
+        for p in shares:
+            for rank in (floor((r[-3] - 1) * p), ceil((r[-3] - 1) * p)):
+                at[tuple(r[: len(keys)]), rank] = (r[-2], r[-1], rank)
+    while any(low < high for low, high, _ in at.values()):
+        ranges = defaultdict(lambda: defaultdict(set))
+        for (group, _), (low, high, rank) in at.items():
+            if low < high:
+                ranges[group][low, high].add(rank)
+        frame = [(*group, [(*ends, sorted(ranks)) for ends, ranks in own.items()]) for group, own in ranges.items()]
+        frame = spark.createDataFrame(frame, f"{fields}, ranges array<struct<low:double,high:double,ranks:array<bigint>>>")
+        found = defaultdict(list)
+        for r in _narrowed(rows, frame, keys).collect():
+            found[tuple(r[: len(keys)]), r["low"], r["high"]].append(r)
+        for (group, target), (low, high, rank) in at.items():
+            if low < high:
+                r = next(r for r in found[group, low, high] if r["before"] <= rank < r["before"] + r["n"])
+                at[group, target] = (r["bin_low"], r["bin_high"], rank - r["before"])
+
+    def between(group: tuple, position: float) -> float:
+        low, high = at[group, floor(position)][0], at[group, ceil(position)][0]
+        return low if low == high else low * (1 - position % 1) + high * (position % 1)
+
+    return spark.createDataFrame([(*group, n, [between(group, (n - 1) * p) for p in shares]) for group, n in sizes.items()], f"{fields}, _n long, _q array<double>")
