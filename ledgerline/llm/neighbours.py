@@ -1,16 +1,15 @@
 """Nearest neighbours by a block matrix join.
 
-Queries are cut into blocks of bounded size.  Each block meets the candidates where they lie,
-tile by tile: a product of int8 vectors gives every cosine with a bound on its quantisation
-error, pairs that can't be among the nearest go, and the others are computed again from the
-original vectors.  Heaps keep the nearest of each query over the tiles of a task; the few
-left of each task are ranked together.  No candidate is moved or skipped.
+Queries and candidates are dealt into blocks of bounded size, and each block of queries meets each
+block of candidates in a task of its own.  There, tile by tile, a product of int8 vectors gives every
+cosine with a bound on its quantisation error, pairs that can't be among the nearest go, and the
+others are computed again from the original vectors.  Heaps keep the nearest of each query over the
+tiles of a task; the few left of each task are ranked together.  No candidate is skipped.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,7 +19,8 @@ from pyspark.sql import functions as F
 from ledgerline.llm.common import read, saved
 
 TILE_ROWS = 1_024
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 16 << 20
+LEAST_BLOCKS = 32
 
 
 def quantised(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -68,49 +68,40 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     Returns query_id, rank, vec_id and score, the cosine; ties go to the smaller vec_id.  A row is
     no neighbour of its own id.  Vectors that are NULL, zero or hold a NULL or non-finite
     component take no part, and only vectors of one length are compared.  Of rows with one id
-    the smallest vector counts.  Without queries or candidates the result has no rows.
+    the smallest vector counts.  Ids are whole numbers.  Without queries or candidates the result
+    has no rows.
     """
     bad = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     some = F.exists("embedding", lambda x: x != 0)
     rows = vectors.where(F.col("embedding").isNotNull()).where(~bad & some).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
     rows = saved(rows.where("vec_id is not null").withColumn("width", F.size("embedding")))
-    spark, found = vectors.sparkSession, []
-    queries = rows.where(is_query)
-    for width, count in queries.groupBy("width").count().orderBy("width").toLocalIterator():
-        blocks = -(-count * width * 8 // BLOCK_BYTES)
-        for nth in range(blocks):
-            own = queries.where((F.col("width") == width) & (F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == nth))
-            own = own.select("vec_id", "embedding").toArrow().combine_chunks()
-            if own.num_rows:
-                ids, matrix = own["vec_id"].to_numpy(), _matrix(own["embedding"].combine_chunks(), width)
-                shared = spark.sparkContext.broadcast((ids, matrix))
-                found.append(_offered(rows.where(F.col("width") == width), shared, width, k))
-    if not found:
-        return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
-    offered = found[0]
-    for more in found[1:]:
-        offered = offered.unionAll(more)
-    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = offered.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
-    return ranked.select("query_id", "rank", "vec_id", "score")
-
-
-def _offered(rows: DataFrame, shared, width: int, k: int) -> DataFrame:
-    def tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        query_ids, queries = shared.value
-        block = (query_ids, queries, quantised(queries / np.abs(queries).max(axis=1, keepdims=True)))
-        heaps: list[list] = [[] for _ in query_ids]
-        for batch in batches:
-            for at in range(0, batch.num_rows, TILE_ROWS):
-                part = batch.slice(at, TILE_ROWS)
-                _tile(part["vec_id"].to_numpy(), _matrix(part["embedding"], width), block, heaps, k)
-        out = [(q, -other, score) for q, heap in zip(query_ids.tolist(), heaps) for score, other in heap]
+    count = lambda kind: F.ceil(F.count_if(kind) * F.col("width") * 4 / BLOCK_BYTES)
+    # Few candidates are cut finer, to keep all tasks busy.
+    blocks = saved(rows.groupBy("width").agg(count(is_query).alias("rows"), F.greatest(count(F.lit(True)), F.lit(LEAST_BLOCKS)).alias("columns")))
+    dealt = rows.join(blocks, "width")
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.col(n) - 1))
+    own = lambda n: F.pmod(F.xxhash64(F.lit(n), "vec_id"), F.col(n))
+    queries = dealt.where(is_query).select("width", own("rows").alias("row"), every("columns").alias("column"), "vec_id", "embedding")
+    others = dealt.where("rows > 0").select("width", every("rows").alias("row"), own("columns").alias("column"), "vec_id", "embedding")
+    others = others.toDF("other_width", "other_row", "other_column", "other_id", "other")
+
+    def offered(queries: pa.Table, others: pa.Table) -> pa.Table:
+        heaps: list[list] = [[] for _ in range(len(queries))]
+        if len(queries) and len(others):
+            width, ids = queries["width"][0].as_py(), queries["vec_id"].to_numpy()
+            own = _matrix(queries["embedding"].combine_chunks(), width)
+            block = (ids, own, quantised(own / np.abs(own).max(axis=1, keepdims=True)))
+            for at in range(0, len(others), TILE_ROWS):
+                part = others.slice(at, TILE_ROWS)
+                _tile(part["other_id"].to_numpy(), _matrix(part["other"].combine_chunks(), width), block, heaps, k)
+        out = [(q, -other, score) for q, heap in zip(queries["vec_id"].to_pylist(), heaps) for score, other in heap]
         q, other, score = zip(*out) if out else ((), (), ())
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(q, pa.int64()), pa.array(other, pa.int64()), pa.array(score, pa.float64())], ["query_id", "vec_id", "score"]
-        )
+        return pa.table({"query_id": pa.array(q, pa.int64()), "vec_id": pa.array(other, pa.int64()), "score": pa.array(score, pa.float64())})
 
-    return rows.select("vec_id", "embedding").mapInArrow(tiles, "query_id long, vec_id long, score double")
+    found = queries.groupBy("width", "row", "column").cogroup(others.groupBy("other_width", "other_row", "other_column")).applyInArrow(offered, "query_id long, vec_id long, score double")
+    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+    ranked = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+    return ranked.select("query_id", "rank", "vec_id", "score")
 
 
 def nearest_in_all_embeddings(spark: SparkSession, root: str) -> DataFrame:
