@@ -114,7 +114,8 @@ def train(docs: DataFrame, labels: DataFrame, most_positive: int = 1_500, most_u
     At most ``most_positive`` toxic examples and ``most_unlabelled`` other documents are read,
     picked by a hash of the id; this bounds what the driver holds.  The share of toxic documents
     comes from all labels of the learning folds; if they mark no clean document it is unknown, and
-    taken as half.  Without toxic examples every document scores 0.
+    taken as half.  Without toxic examples every document scores 0.  If all words of the
+    examples are as common in other documents, every document scores the share of toxic ones.
     """
     learn = fold(F.col("doc_id"), FOLDS) != HELD_OUT
     marked = labels.where(learn & F.col("toxic").isNotNull()).select("doc_id", "toxic")
@@ -126,9 +127,14 @@ def train(docs: DataFrame, labels: DataFrame, most_positive: int = 1_500, most_u
     positive = _word_sets(texts.join(pick(marked.where("toxic = 1"), most_positive), "doc_id"))
     unlabelled = _word_sets(texts.join(pick(docs.where(learn), most_unlabelled), "doc_id"))
     prior = max(float(counts[0]), 1e-4) if counts[0] < 1 else 0.5
-    chosen = telling_words(positive, unlabelled, prior)
-    if not positive or not unlabelled or not len(chosen):
+    if not positive or not unlabelled:
         return np.empty(0, np.uint64), np.array([-30.0])
+    chosen = telling_words(positive, unlabelled, prior)
+    if not len(chosen):
+        # Few distinct examples, or mostly toxic text: no word stands out, so all that lean to toxic text count.
+        chosen = telling_words(positive, unlabelled, prior, least=1, times=2.0, deviations=0.0)
+    if not len(chosen):
+        return chosen, np.array([np.log(prior / (1 - prior))])
     matrix = lambda sets: np.array([present(s, chosen) for s in sets])
     return chosen, fit_positive_unlabelled(matrix(positive), matrix(unlabelled), prior)
 

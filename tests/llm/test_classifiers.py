@@ -51,6 +51,17 @@ def test_odd_documents_get_a_score(spark, odd_docs, no_docs):
     assert toxicity.clean_documents(odd_docs, labels.limit(0)).columns == odd_docs.columns
 
 
+def test_many_copies_of_one_toxic_text_are_found(spark):
+    """Made-up texts: the toxic ones differ only in a number, so they count as a single example."""
+    toxic = [(i, f"you are a wretched blorkhead number {i} and everybody here knows it") for i in range(150)]
+    clean = [(i, f"you are welcome here and everybody knows that road {i % 7} is {'long wide quiet old'.split()[i % 4]}") for i in range(150, 400)]
+    docs = spark.createDataFrame(toxic + clean, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i < 150)) for i in range(400)], "doc_id long, toxic int")
+    assert {r.doc_id for r in toxicity.clean_documents(docs, labels).collect()} == set(range(150, 400))
+    same = spark.createDataFrame([(i, "the same text") for i in range(400)], "doc_id long, text string")
+    assert toxicity.clean_documents(same, labels).count() == 400
+
+
 def test_every_telling_word_is_an_input():
     positive = [np.array([i % 500], np.uint64) for i in range(5_000)]
     assert toxicity.telling_words(positive, [np.array([1_000], np.uint64)] * 5_000, 0.1).tolist() == list(range(500))
