@@ -4,10 +4,10 @@ Each source gets a token budget.  A budget is filled with complete passes over t
 first; the rest is a weighted random sample without replacement after Efraimidis and
 Spirakis: a document of weight ``w`` draws the key ``u ** (1 / w)`` with ``u`` uniform, the
 source is sorted by descending key, and documents are taken while their running size stays
-within the rest of the budget.
+within the rest of the budget.  Keys are held as logarithms, so those of low weights stay apart.
 
-A source may hold most of all rows, so no task sorts a whole source.  Keys are dealt into
-equal bins; the running size of the bins finds the one bin of each source where its budget
+A source may hold most of all rows, so no task sorts a whole source.  Keys are dealt into many
+bins, none of which gets more than a small share of a source, whatever its weights; the running size of the bins finds the one bin of each source where its budget
 ends, and only that bin is sorted row by row.
 """
 
@@ -53,6 +53,11 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, m
     return ranked.select("source", "source_size", F.least(F.col("cap"), common * F.col("weight")).alias("target"))
 
 
+def key_bin(draw: Column, bins: int) -> Column:
+    """Bin of the logarithm of a key, the largest keys first."""
+    return F.least(F.floor(F.log1p(-draw) / 8 * bins), F.lit(bins - 1))
+
+
 def mix(
     docs: DataFrame,
     weights: tuple[float, ...] = (3, 1, 2),
@@ -72,8 +77,8 @@ def mix(
     text = F.col("text")
     quality = text_quality(text) if quality is None else quality
     uniform = (F.pmod(F.xxhash64(F.lit("mix"), "doc_id", text_key(text)), F.lit(1 << 52)) + 0.5) / float(1 << 52)
-    rows = docs.select("doc_id", text_key(text).alias("text_key"), "source", word_count(text).alias("size"), F.pow(uniform, 1 / quality).alias("draw"))
-    rows = saved(rows).withColumn("bin", F.floor((1 - F.col("draw")) * bins))
+    rows = docs.select("doc_id", text_key(text).alias("text_key"), "source", word_count(text).alias("size"), (F.log(uniform) / quality).alias("draw"))
+    rows = saved(rows).withColumn("bin", key_bin(F.col("draw"), bins))
 
     by_bin = saved(rows.groupBy("source", "bin").agg(F.sum("size").alias("bin_size")))
     targets = source_targets(by_bin.groupBy("source").agg(F.sum("bin_size").alias("source_size")), weights, share, most_epochs)

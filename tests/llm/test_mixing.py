@@ -4,8 +4,9 @@ import re
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
-from ledgerline.llm.mixing import mix, mixed_documents
+from ledgerline.llm.mixing import key_bin, mix, mixed_documents
 
 
 def _targets(sizes: dict) -> dict:
@@ -63,3 +64,12 @@ def test_better_documents_are_preferred(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     found = mix(docs, weights=(1, 6), share=0.9)[0].where("source = 'a' and copies = 1").collect()
     assert found and sum(r.doc_id % 2 for r in found) > 0.7 * len(found)
+
+
+@pytest.mark.parametrize("weight", [0.05, 0.3, 1.0])
+def test_no_bin_holds_much_of_a_source(spark, weight):
+    draws = spark.range(200_000).select((F.log((F.col("id") + 0.5) / 200_000) / weight).alias("draw"))
+    bins = draws.groupBy(key_bin(F.col("draw"), 65_536).alias("bin")).agg(F.count("*").alias("n"), F.max("draw").alias("largest"), F.min("draw").alias("smallest"))
+    assert bins.agg(F.max("n")).first()[0] < 0.001 * 200_000
+    ordered = bins.orderBy("bin").collect()
+    assert all(a.smallest > b.largest for a, b in zip(ordered, ordered[1:]))
