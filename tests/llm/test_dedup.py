@@ -117,6 +117,20 @@ def test_repeated_lines_stay_in_the_first_document(odd_docs, documents, no_docs)
     assert drop_repeated_lines(no_docs).count() == 0
 
 
+def test_text_ids_and_long_lists_of_lines(spark):
+    texts = {f"id {i:03}": "\n".join([f"a line of document {i}", *(f"line {n} that comes {i % 3} times" for n in range(i, 400))]) for i in range(0, 60, 7)}
+    docs = spark.createDataFrame([*texts.items(), ("id", "a line of document 7"), ("é", None), ("", "a line of document 14\n\n")], "doc_id string, text string")
+    _check_lines(docs, batches=2)
+
+
+def test_a_later_session_continues_the_runs(spark, scratch, documents):
+    middle = documents.approxQuantile("doc_id", [0.5], 0)[0]
+    whole = {r.doc_id: r for r in drop_repeated_lines(documents).collect()}
+    for part in (documents.where(F.col("doc_id") <= middle), documents.where(F.col("doc_id") > middle)):
+        again = [drop_repeated_lines(part, runs=LineRuns(spark.newSession(), f"{scratch}/lines")).collect() for _ in range(2)]
+        assert sorted(again[0]) == sorted(again[1]) == sorted(whole[r.doc_id] for r in part.select("doc_id").collect())
+
+
 @pytest.mark.parametrize("doc_id", [None, 7])
 def test_lines_go_only_from_the_texts_that_repeat_them(spark, doc_id):
     shared = "a line that both texts have"
