@@ -11,7 +11,8 @@ and word pairs, each a 64-bit hash, and gets them back in the order in which it
 frequent pair costs one entry for each block, however often it occurs.  The counts are stored
 in a table partitioned by the length of the gram.  With them, each token is looked up in the
 longer order first and in the shorter one where that has no entry.  Backoff weights are added
-last, since only texts that the model did not learn from need them.
+last, since only texts that the model did not learn from need them.  The number of tasks grows
+with the blocks, so a task handles no more text in a larger corpus.
 """
 
 from __future__ import annotations
@@ -31,6 +32,7 @@ END = np.uint64(1)
 TRUSTED_ABOVE = 5
 LEFT_BY_TRUSTED = 1e-3
 BLOCK_CHARACTERS = 8 << 20
+BLOCKS_IN_A_PART, BLOCKS_IN_A_TASK = 4, 2
 
 
 class Order(NamedTuple):
@@ -93,11 +95,12 @@ def in_blocks(docs: DataFrame) -> tuple[DataFrame, int]:
 def gram_counts(texts: DataFrame, blocks: int) -> DataFrame:
     """Counts in the learnt texts of each block's words (length 1) and word pairs (length 2).
 
-    ``counts`` holds 64-bit integers in the order of the grams' hashes, in as many parts as
-    there are blocks.  One further row for each part, without a block, has its ``spectrum``:
+    ``counts`` holds 64-bit integers in the order of the grams' hashes, in one part for every
+    few blocks.  One further row for each part, without a block, has its ``spectrum``:
     the grams seen once, twice and so on, the sum of counts and the number of grams.
     """
-    limits = np.array([i * (1 << 64) // blocks for i in range(1, blocks)], np.uint64)
+    parts = blocks // BLOCKS_IN_A_PART + 1
+    limits = np.array([i * (1 << 64) // parts for i in range(1, parts)], np.uint64)
 
     def asked(table: pa.Table) -> pa.Table:
         tokens = Tokens(table["text"])
@@ -126,7 +129,7 @@ def gram_counts(texts: DataFrame, blocks: int) -> DataFrame:
         )
 
     wanted = texts.groupBy("block").applyInArrow(asked, "block long, length int, part int, grams binary, n binary")
-    return wanted.groupBy("length", "part").applyInArrow(answered, "block long, part int, counts binary, spectrum array<long>, length int")
+    return wanted.repartition(2 * parts, "length", "part").groupBy("length", "part").applyInArrow(answered, "block long, part int, counts binary, spectrum array<long>, length int")
 
 
 def score(docs: DataFrame) -> DataFrame:
@@ -137,6 +140,8 @@ def score(docs: DataFrame) -> DataFrame:
     and empty texts have the end token alone.
     """
     texts, blocks = in_blocks(docs)
+    tasks = blocks // BLOCKS_IN_A_TASK + 1
+    texts = texts.repartition(tasks, "block")
     counts = saved(gram_counts(texts, blocks), "length")
     sums = counts.where("block is null").select("length", F.posexplode("spectrum").alias("at", "n")).groupBy("length", "at").agg(F.sum("n").alias("n"))
     spectra = {1: [0] * (TRUSTED_ABOVE + 3), 2: [0] * (TRUSTED_ABOVE + 3)}
@@ -182,7 +187,8 @@ def score(docs: DataFrame) -> DataFrame:
 
     kind = dict(docs.dtypes)["doc_id"]
     columns = f"row long, doc_id {kind}, held_out boolean, n long, known long, base double, full double, kind string, history long"
-    parts = saved(texts.groupBy("block").cogroup(counts.where("block is not null").groupBy("block")).applyInArrow(scored, columns), "kind")
+    answers = counts.where("block is not null").repartition(tasks, "block")
+    parts = saved(texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(scored, columns), "kind")
 
     weights = parts.where("kind = 'history'").groupBy("history").agg(F.log(F.sum("base") / (1 - F.sum("full"))).alias("weight"))
     owed = parts.where("kind = 'backed off'").select("row", "history", "n").join(weights, "history")
