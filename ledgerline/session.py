@@ -40,14 +40,15 @@ def checkpoint_dir(spark: SparkSession) -> str | None:
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder; when none is named, one under the warehouse folder.
+    """The session's checkpoint folder; when a local session names none, one under its warehouse folder.
 
-    The warehouse folder (``spark.sql.warehouse.dir``) is the session's shared table
-    storage, so the fallback is reachable from every executor, unlike a local temp folder.
+    On a cluster every executor must reach the folder, which only the user can tell, so there it has to be named.
     """
     found = checkpoint_dir(spark)
     if found:
         return found
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all machines of the cluster share")
     warehouse = spark.conf.get("spark.sql.warehouse.dir")
     folder = f"{warehouse.rstrip('/')}/_ledgerline_checkpoints"
     spark.sparkContext.setCheckpointDir(folder)
