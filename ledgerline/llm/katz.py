@@ -190,7 +190,8 @@ def score(docs: DataFrame) -> DataFrame:
     answers = counts.where("block is not null").repartition(tasks, "block")
     parts = saved(texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(scored, columns), "kind")
 
-    weights = parts.where("kind = 'history'").groupBy("history").agg(F.log(F.sum("base") / (1 - F.sum("full"))).alias("weight"))
+    # Stored, since Spark splits a frequent history's rows only in a join that no aggregate feeds.
+    weights = saved(parts.where("kind = 'history'").groupBy("history").agg(F.log(F.sum("base") / (1 - F.sum("full"))).alias("weight")))
     owed = parts.where("kind = 'backed off'").select("row", "history", "n").join(weights, "history")
     owed = owed.groupBy("row").agg(F.sum(F.col("n") * F.col("weight")).alias("owed"))
     return parts.where("kind = 'text'").join(owed, "row", "left").select(
