@@ -116,3 +116,13 @@ def test_summary_of_the_shop(spark, shop):
     assert found == counts | {
         "first_date": "2020-12-05", "last_date": "2021-03-01", "revenue": "350.00", "profit": "164.00", "margin_pct": "46.86", "return_rate_pct": "18.18"
     }
+
+
+KEYS_ONLY = []
+
+
+@pytest.mark.parametrize("name", [*KEYS_ONLY, "sales_enriched", "master_table"])
+def test_customers_are_shuffled_and_never_gathered_for_a_broadcast(spark, shop, name):
+    plan = getattr(jobs, name)(spark, shop)._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin [customer_key" in plan
+    assert "BroadcastHashJoin [customer_key" not in plan
