@@ -118,7 +118,9 @@ def test_summary_of_the_shop(spark, shop):
     }
 
 
-KEYS_ONLY = []
+KEYS_ONLY = [
+    "adjusted_profit",
+]
 
 
 @pytest.mark.parametrize("name", [*KEYS_ONLY, "sales_enriched", "master_table"])
