@@ -120,6 +120,7 @@ def test_summary_of_the_shop(spark, shop):
 
 KEYS_ONLY = [
     "adjusted_profit", "basket_pairs", "bottom_products", "buyer_frequency", "category_performance", "cohort_repeat_revenue", "cumulative_revenue", "days_to_repeat",
+    "kpi_summary",
 ]
 
 
