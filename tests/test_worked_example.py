@@ -120,7 +120,7 @@ def test_summary_of_the_shop(spark, shop):
 
 KEYS_ONLY = [
     "adjusted_profit", "basket_pairs", "bottom_products", "buyer_frequency", "category_performance", "cohort_repeat_revenue", "cumulative_revenue", "days_to_repeat",
-    "kpi_summary", "monthly_sales", "net_sales", "plan_attainment", "register_views", "target_attainment",
+    "kpi_summary", "monthly_sales", "net_sales", "plan_attainment", "register_views", "target_attainment", "territory_share",
 ]
 
 
