@@ -131,7 +131,7 @@ def test_customers_are_shuffled_and_never_gathered_for_a_broadcast(spark, shop,
     assert "BroadcastHashJoin [customer_key" not in plan
 
 
-@pytest.mark.parametrize("name", ["sales_enriched"])
+@pytest.mark.parametrize("name", ["sales_enriched", "master_table"])
 def test_lines_meet_their_customer_before_they_grow_wide(spark, shop, name):
     plan = getattr(jobs, name)(spark, shop)._jdf.queryExecution().executedPlan().toString()
     # A plan prints the last join first.
