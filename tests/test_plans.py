@@ -6,7 +6,9 @@ import re
 
 import pytest
 
-from ledgerline.plans import jobs
+from ledgerline.plans import accounts, jobs
+from ledgerline.plans.star import star_from_raw
+from ledgerline.sources import load_raw
 
 
 def executed_plan(df) -> str:
@@ -51,3 +53,10 @@ def test_lines_are_rolled_up_before_the_customer_shuffle(spark, small_root, name
         plan,
     )
     assert rolled, plan
+
+
+def test_reconciled_lines_are_not_shuffled_to_their_customers(spark, small_root):
+    raw = load_raw(spark, small_root)
+    plan = executed_plan(accounts.line_outcomes(raw.order_lines, star_from_raw(raw)))
+    assert "BroadcastHashJoin [customer_key" in plan
+    assert "Exchange hashpartitioning(customer_key" not in plan
