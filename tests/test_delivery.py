@@ -7,6 +7,7 @@ from collections import Counter
 from glob import glob
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from ledgerline.operators.ordering import with_row_ids
@@ -66,6 +67,17 @@ def test_exports_split_by_file_come_back_whole(spark, scratch):
     assert Counter(map(tuple, spark.read.parquet(f"{scratch}/all").collect())) == Counter(rows)
 
 
+def test_rows_are_dealt_out_to_files_without_sorting_them(spark, scratch, monkeypatch):
+    setting, seen, write = "spark.sql.maxConcurrentOutputFileWriters", [], DataFrameWriter.csv
+    monkeypatch.setattr(DataFrameWriter, "csv", lambda *a, **b: (seen.append(int(spark.conf.get(setting))), write(*a, **b))[1])
+    before = spark.conf.get(setting)
+    table = spark.range(200).selectExpr("id", "cast(id % 50 as string) as feed").coalesce(1)
+    write_exact_csv(table, f"{scratch}/exports", by="feed")
+    assert 0 < seen[0] < 50 and spark.conf.get(setting) == before
+    # More files than a task keeps open are complete as well.
+    assert sorted(map(tuple, read_exact_csv(spark, f"{scratch}/exports/file=*", table.schema).collect())) == sorted(map(tuple, table.collect()))
+
+
 def test_reloaded_exports_are_unchanged(spark, odd_root):
     found = {r.table_name: r for r in jobs.reload_cleaned_exports(spark, odd_root).collect()}
     assert len(found) == 6 and all(r.changed_rows == 0 for r in found.values())
