@@ -6,7 +6,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
 from itertools import combinations
 
 from pyspark.ml.fpm import FPGrowth
@@ -20,23 +19,29 @@ from ledgerline.session import materialize
 CUBE_DIMENSIONS = ["year", "country", "category_name", "income_band"]
 
 
-def sales_cube(sold: DataFrame) -> DataFrame:
+def sales_cube(sold: DataFrame, ordered: DataFrame | None = None) -> DataFrame:
     """Revenue, profit, units, orders and customers for every subset of ``CUBE_DIMENSIONS``.
 
     ``level`` names the dimensions of a row, so a customer without income band is told from a
-    subtotal over all bands.  ``sold`` also needs ``order_number``.
+    subtotal over all bands.  ``ordered`` has the dimensions and ``order_number`` of the same lines; without
+    it, ``sold`` has ``order_number``.
 
     Sums are taken for the finest cells first.  Orders and customers don't add up over cells, so each
     is reduced to the set of cells that it touches, and equal sets are counted together.  Only cells
     and distinct sets are then repeated for the levels, never the sales.
     """
-    cell = F.struct(*CUBE_DIMENSIONS)
-    sums = sold.groupBy(cell.alias("cell")).agg(*[F.sum(c).alias(c) for c in ("revenue", "profit", "quantity")])
-    parts = [_at_all_levels(sums.withColumn("cells", F.array("cell")), "revenue", "profit", "quantity")]
-    for key, name in (("order_number", "orders"), ("customer_key", "customers")):
-        touched = sold.where(F.col(key).isNotNull()).groupBy(key).agg(F.sort_array(F.collect_set(cell)).alias("cells"))
-        parts.append(_at_all_levels(touched.groupBy("cells").agg(F.count(F.lit(1)).alias(name)), name))
-    found = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    cell, measures = F.struct(*CUBE_DIMENSIONS), ["revenue", "profit", "quantity"]
+    cells = sold.groupBy("customer_key", cell.alias("cell")).agg(*[F.sum(c).alias(c) for c in measures])
+    # A customer has at most one row per cell here.  It counts once in the set of its cells, its sums in each.
+    customers = cells.groupBy("customer_key").agg(F.sort_array(F.collect_list(F.struct("cell", *measures))).alias("parts"))
+    nothing = [F.when(F.lit(False), F.col("parts")[0][c]).alias(c) for c in measures]
+    whole = F.struct(F.col("parts.cell").alias("cells"), *nothing, F.when(F.col("customer_key").isNotNull(), 1).alias("customers"))
+    each = F.transform("parts", lambda p: F.struct(F.array(p["cell"]).alias("cells"), *[p[c].alias(c) for c in measures], F.when(F.lit(False), 1).alias("customers")))
+    sums = customers.select(F.inline(F.concat(F.array(whole), each))).groupBy("cells").agg(*[F.sum(c).alias(c) for c in (*measures, "customers")])
+
+    ordered = (sold if ordered is None else ordered).where(F.col("order_number").isNotNull())
+    orders = ordered.groupBy("order_number").agg(F.sort_array(F.collect_set(cell)).alias("cells")).groupBy("cells").agg(F.count(F.lit(1)).alias("orders"))
+    found = _at_all_levels(sums, *measures, "customers").unionByName(_at_all_levels(orders, "orders"), allowMissingColumns=True)
     total = lambda name: F.coalesce(F.sum(name), F.lit(0)).cast("bigint")
     return found.groupBy("level", *CUBE_DIMENSIONS).agg(
         msum("revenue", "revenue"), msum("profit", "profit"), total("quantity").alias("units"), total("orders").alias("orders"), total("customers").alias("customers"),

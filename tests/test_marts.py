@@ -67,6 +67,11 @@ def test_favourite_category_is_the_first_by_name_on_a_tie(spark):
     assert tuple(found[2])[5:] == (0, 0, 0.0, 0.0, None, None, None, None)
 
 
+def test_cube_reads_the_sales_twice(spark, small_root):
+    plan = jobs.sales_cube(spark, small_root)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("order_lines.parquet") == 2
+
+
 def test_basket_rules_match_all_subsets(spark):
     baskets = [set("abc"), set("abc"), set("abd"), set("a"), set("bcd"), set("abcd"), set("é")]
     holding = Counter(frozenset(c) for b in baskets for k in range(1, len(b) + 1) for c in combinations(b, k))
