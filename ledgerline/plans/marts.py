@@ -56,14 +56,15 @@ def _at_all_levels(rows: DataFrame, *measures: str) -> DataFrame:
     return rows.select(*measures, F.inline(cells)).groupBy("level", *CUBE_DIMENSIONS).agg(*[F.sum(m).alias(m) for m in measures])
 
 
-def customer_mart(lines: DataFrame, customers_dim: DataFrame) -> DataFrame:
+def customer_mart(lines: DataFrame, customers_dim: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """All that is known of each customer, buyers or not.
 
     ``lines`` are sales lines with ``category_name`` and measures; those of unknown customers are
     left out.  The favourite category is the one with most revenue, the first by name on a tie.
+    ``known`` has the keys of all customers, so that their other columns are made only once, for the result.
     """
-    names = customers_dim.select("customer_key", F.col("full_name").alias("customer_name"))
-    totals = materialize(customer_totals(lines).join(names, "customer_key"))
+    known = (customers_dim if known is None else known).select("customer_key")
+    totals = materialize(customer_totals(lines).join(known, "customer_key", "left_semi").withColumn("customer_name", F.lit("")))
     per_category = lines.groupBy("customer_key", "category_name").agg(F.sum("revenue").alias("_revenue"))
     best = F.min(F.struct((-F.col("_revenue")).alias("_less"), "category_name"))["category_name"]
     favourite = per_category.groupBy("customer_key").agg(best.alias("top_category"))

@@ -10,6 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerline.plans import jobs, marts
+from ledgerline.plans.star import lines_with_lookups, star_from_raw
+from ledgerline.sources import load_raw
 
 
 def test_cube_tells_a_missing_band_from_a_subtotal(spark):
@@ -67,6 +69,15 @@ def test_favourite_category_is_the_first_by_name_on_a_tie(spark):
     assert tuple(found[2])[5:] == (0, 0, 0.0, 0.0, None, None, None, None)
 
 
+def test_customer_table_tells_buyers_by_their_keys_alone(spark, small_root):
+    star = star_from_raw(load_raw(spark, small_root))
+    lines = lines_with_lookups(star)
+    names = marts.customer_mart(lines, star.customers).orderBy("customer_key").collect()
+    keys = marts.customer_mart(lines, star.customers.where("false"), star.known_customers)
+    assert not keys.count()
+    assert marts.customer_mart(lines, star.customers, star.known_customers).orderBy("customer_key").collect() == names
+
+
 def test_cube_reads_the_sales_twice(spark, small_root):
     plan = jobs.sales_cube(spark, small_root)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("order_lines.parquet") == 2
