@@ -60,3 +60,8 @@ def test_reconciled_lines_are_not_shuffled_to_their_customers(spark, small_root)
     plan = executed_plan(accounts.line_outcomes(raw.order_lines, star_from_raw(raw)))
     assert "BroadcastHashJoin [customer_key" in plan
     assert "Exchange hashpartitioning(customer_key" not in plan
+
+
+def test_duplicate_audit_deals_rows_out_before_it_groups_them(spark, small_root):
+    plan = executed_plan(jobs.duplicate_audit(spark, small_root))
+    assert re.search(r"Exchange hashpartitioning\([^\n]*REPARTITION_BY_COL[^\n]*\n[\s:|]*\+- FileScan", plan), plan
